@@ -72,3 +72,8 @@ def is_alnum(c: Column | str) -> Column:
 def first_char(c: Column | str) -> Column:
     """First code point of a string; empty in, empty out."""
     return F.substring(_col(c), 1, 1)
+
+
+def trim_space(c: Column | str) -> Column:
+    """Remove leading and trailing white space (the token separator set)."""
+    return F.regexp_replace(_col(c), rf"\A[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z", "")
