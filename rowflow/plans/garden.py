@@ -370,14 +370,14 @@ def plant_catalog_as_of(
     return apply_changes(_plants(spark, tables_dir), latest)
 
 
-_LATEST_SQL = """
+LATEST_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT change_id, plant_id, lower(op) AS op, icon, name, duration, changed_at
            FROM plant_changes WHERE lower(op) IN ('upsert', 'delete') {filter}),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY plant_id ORDER BY changed_at DESC, change_id DESC) rn
                      FROM c) WHERE rn = 1)
 """
 
-PLANT_CATALOG_AS_OF_SQL = _LATEST_SQL.format(filter="AND changed_at <= TIMESTAMP '2026-01-01 00:00:00'") + """
+APPLY_LATEST_CHANGES_SQL = """
 SELECT coalesce(l.plant_id, p.plant_id) AS plant_id,
        CASE WHEN l.op IS NULL THEN p.icon ELSE l.icon END AS icon,
        CASE WHEN l.op IS NULL THEN p.name ELSE l.name END AS name,
@@ -386,6 +386,10 @@ FROM plants p FULL JOIN l ON p.plant_id = l.plant_id
 WHERE coalesce(l.op, 'upsert') <> 'delete'
 """
 
+PLANT_CATALOG_AS_OF_SQL = (
+    LATEST_CHANGES_SQL.format(filter="AND changed_at <= TIMESTAMP '2026-01-01 00:00:00'") + APPLY_LATEST_CHANGES_SQL
+)
+
 
 def plant_record_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every catalog plant with an upsert, whether its record equals that
@@ -397,7 +401,7 @@ def plant_record_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("plant_id", same.alias("same"))
 
 
-PLANT_RECORD_COMPARE_SQL = _LATEST_SQL.format(filter="AND lower(op) = 'upsert'") + """
+PLANT_RECORD_COMPARE_SQL = LATEST_CHANGES_SQL.format(filter="AND lower(op) = 'upsert'") + """
 SELECT p.plant_id,
        (p.icon IS NOT DISTINCT FROM l.icon AND p.name IS NOT DISTINCT FROM l.name
         AND p.duration IS NOT DISTINCT FROM l.duration) AS same
