@@ -92,3 +92,28 @@ def touched_partitions(current: DataFrame | None, delta: DataFrame, partition_co
         return None
     keys = delta.select(partition_col).distinct()
     return current.join(F.broadcast(keys), partition_col, "left_semi")
+
+
+def upsert_rows(
+    spark: SparkSession,
+    table_dir: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    batch_id: str,
+    partition_col: str,
+    partition_of: Callable[[DataFrame], Column],
+) -> bool:
+    """Insert or replace rows by key: a row of ``rows`` replaces the stored row
+    with the same ``keys``. ``partition_of(df)`` gives the partition of a row
+    (a function of its keys); only the partitions of ``rows`` are rewritten."""
+    keys = list(keys)
+
+    def compute(current: DataFrame | None) -> DataFrame:
+        new = rows.withColumn(partition_col, partition_of(rows))
+        old = touched_partitions(current, new, partition_col)
+        if old is None:
+            return new
+        kept = old.select(*new.columns).join(new.select(*keys), keys, "left_anti")
+        return new.unionByName(kept)
+
+    return merge_partitions(spark, table_dir, batch_id, partition_col, compute)
