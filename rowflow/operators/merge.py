@@ -45,6 +45,14 @@ def mark_applied(spark: SparkSession, table_dir: str, batch_id: str) -> None:
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table_dir}/_applied")
 
 
+def one_file_per_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Hash rows by the output partition column over as many tasks as the
+    cluster runs at once: each output partition is written by one task, as one
+    file, and the partitions are written in parallel. Meant for tables that
+    are small per partition, such as aggregates."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     (
@@ -77,7 +85,7 @@ def merge_partitions(
     if staged is None:
         compute(read_if_exists(spark, data)).write.parquet(staging)
         staged = spark.read.parquet(staging)
-    overwrite_partitions(staged, data, [partition_col])
+    overwrite_partitions(one_file_per_partition(staged, partition_col), data, [partition_col])
     mark_applied(spark, table_dir, batch_id)
     return True
 

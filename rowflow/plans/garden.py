@@ -407,3 +407,28 @@ SELECT p.plant_id,
         AND p.duration IS NOT DISTINCT FROM l.duration) AS same
 FROM plants p JOIN l USING (plant_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# taps
+
+
+def keep_even_and_double(rows: DataFrame, col: str = "qty"):
+    """Keep rows whose ``col`` is even and add ``doubled``, with a metrics tap
+    after each step (row count, min, max and sum). Returns the DataFrame and
+    the two observations, filled in by the first action over it."""
+    from rowflow.operators.rows import keep_even, multiply
+    from rowflow.operators.taps import tap
+
+    evens, first = tap(keep_even(rows, col), "evens", col)
+    doubled, second = tap(multiply(evens, col, 2, out="doubled"), "doubled", "doubled")
+    return doubled, (first, second)
+
+
+def even_quantities_doubled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest rows with an even quantity and that quantity doubled."""
+    doubled, _ = keep_even_and_double(_harvest(spark, tables_dir).select("harvest_id", "qty"))
+    return doubled
+
+
+EVEN_QUANTITIES_DOUBLED_SQL = "SELECT harvest_id, qty, qty * 2 AS doubled FROM harvest_log WHERE qty % 2 = 0"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowflow.operators.merge import bucket_of, merge_partitions, read_if_exists, touched_partitions
+from rowflow.plans import corpus as corpus_sql
 from rowflow.plans.corpus import corpus_tokens, count_words
 from rowflow.plans.garden import APPLY_LATEST_CHANGES_SQL, LATEST_CHANGES_SQL, PLANT_FIELDS, latest_changes
 from rowflow.plans.rides import first_copies, parse_ride_lines, valid_rides, zone_day_revenue
@@ -155,3 +156,5 @@ def plant_catalog_upsert(spark: SparkSession, tables_dir: str, table_dir: str |
 
 
 PLANT_CATALOG_UPSERT_SQL = LATEST_CHANGES_SQL.format(filter="") + APPLY_LATEST_CHANGES_SQL
+
+WORD_COUNT_TABLE_SQL = "SELECT word, n FROM (" + corpus_sql.WORD_COUNT_SQL + ")"

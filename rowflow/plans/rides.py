@@ -21,7 +21,8 @@ from rowflow.functions.render import with_prefix
 from rowflow.functions.text import strip_line_marks
 from rowflow.operators import ranking
 from rowflow.operators.dedupe import keep_first
-from rowflow.session import fresh_dir
+from rowflow.operators.merge import one_file_per_partition
+from rowflow.session import checkpoint_root, fresh_dir
 from rowflow.sources.tables import read_table
 from rowflow.sources.text import write_text
 
@@ -213,7 +214,7 @@ def ride_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ride_lines_parse_job(spark, _lines(spark, tables_dir), fresh_dir(spark, "ride_lines_parse"))
 
 
-_PARSE_CTE = r"""
+RIDES_CTE = r"""
 WITH l AS (
   SELECT line_id, file, line_no, arrived_at, regexp_replace(value, '\r$', '') AS line FROM ride_lines
 ), s AS (
@@ -254,7 +255,7 @@ WITH l AS (
 )
 """
 
-RIDE_LINES_PARSE_SQL = _PARSE_CTE + "SELECT * FROM parsed"
+RIDE_LINES_PARSE_SQL = RIDES_CTE + "SELECT * FROM parsed"
 
 
 def rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +279,7 @@ def ride_revenue_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-RIDE_REVENUE_PER_ZONE_SQL = _PARSE_CTE + """
+RIDE_REVENUE_PER_ZONE_SQL = RIDES_CTE + """
 SELECT pickup_zone, count(*)::BIGINT AS rides, coalesce(sum(total_cost), 0)::DECIMAL(18,2) AS revenue,
        avg(total_cost::DOUBLE) AS mean_cost
 FROM rides GROUP BY pickup_zone
@@ -295,7 +296,9 @@ def zone_day_revenue(rides_df: DataFrame) -> DataFrame:
 
 def ride_revenue_per_zone_day_job(spark: SparkSession, rides_df: DataFrame, output_dir: str) -> DataFrame:
     """Write daily zone revenue as a table partitioned by ``pickup_date``."""
-    zone_day_revenue(rides_df).write.partitionBy("pickup_date").parquet(output_dir)
+    # The aggregate holds one row per zone and day: one file per day.
+    daily = one_file_per_partition(zone_day_revenue(rides_df), "pickup_date")
+    daily.write.partitionBy("pickup_date").parquet(output_dir)
     return spark.read.parquet(output_dir).select(
         "pickup_zone", F.col("pickup_date").cast("date"), "rides", "revenue"
     )
@@ -305,7 +308,7 @@ def ride_revenue_per_zone_day(spark: SparkSession, tables_dir: str) -> DataFrame
     return ride_revenue_per_zone_day_job(spark, rides(spark, tables_dir), fresh_dir(spark, "ride_revenue_per_zone_day"))
 
 
-RIDE_REVENUE_PER_ZONE_DAY_SQL = _PARSE_CTE + """
+RIDE_REVENUE_PER_ZONE_DAY_SQL = RIDES_CTE + """
 SELECT pickup_zone, pickup_at::DATE AS pickup_date, count(*)::BIGINT AS rides,
        coalesce(sum(total_cost), 0)::DECIMAL(18,2) AS revenue
 FROM rides GROUP BY 1, 2
@@ -319,7 +322,7 @@ def ride_top_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return best.select(F.col("rank").cast("int"), "pickup_zone", "revenue")
 
 
-RIDE_TOP_ZONES_SQL = _PARSE_CTE + """
+RIDE_TOP_ZONES_SQL = RIDES_CTE + """
 , z AS (SELECT pickup_zone, coalesce(sum(total_cost), 0)::DECIMAL(18,2) AS revenue FROM rides GROUP BY 1)
 SELECT rank::INTEGER AS rank, pickup_zone, revenue FROM (
   SELECT *, row_number() OVER (ORDER BY revenue DESC, pickup_zone) AS rank FROM z) WHERE rank <= 10
@@ -330,7 +333,7 @@ def ride_zone_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides(spark, tables_dir).groupBy("pickup_zone", "dropoff_zone").agg(F.count(F.lit(1)).alias("rides"))
 
 
-RIDE_ZONE_PAIR_COUNTS_SQL = _PARSE_CTE + """
+RIDE_ZONE_PAIR_COUNTS_SQL = RIDES_CTE + """
 SELECT pickup_zone, dropoff_zone, count(*)::BIGINT AS rides FROM rides GROUP BY 1, 2
 """
 
@@ -344,7 +347,7 @@ def ride_clock_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-RIDE_CLOCK_ERRORS_SQL = _PARSE_CTE + """
+RIDE_CLOCK_ERRORS_SQL = RIDES_CTE + """
 SELECT line_id, pickup_at, dropoff_at,
        ((epoch_us(dropoff_at) - epoch_us(pickup_at)) // 1000000)::BIGINT AS seconds
 FROM rides WHERE dropoff_at < pickup_at
@@ -361,7 +364,7 @@ def ride_total_consistency_check(spark: SparkSession, tables_dir: str) -> DataFr
     return r.withColumn("diff", diff).where(F.col("diff") != 0).select("line_id", "total_cost", "parts", "diff")
 
 
-RIDE_TOTAL_CONSISTENCY_CHECK_SQL = _PARSE_CTE + """
+RIDE_TOTAL_CONSISTENCY_CHECK_SQL = RIDES_CTE + """
 , p AS (SELECT line_id, total_cost,
                (fare + extra + mta_tax + tip + tolls + surcharge + congestion)::DECIMAL(12,2) AS parts
         FROM rides WHERE total_cost IS NOT NULL)
@@ -374,7 +377,7 @@ def ride_payment_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.groupBy("month", "payment_type").agg(F.count(F.lit(1)).alias("rides"), _revenue().alias("revenue"))
 
 
-RIDE_PAYMENT_MIX_MONTHLY_SQL = _PARSE_CTE + """
+RIDE_PAYMENT_MIX_MONTHLY_SQL = RIDES_CTE + """
 SELECT date_trunc('month', pickup_at)::DATE AS month, payment_type, count(*)::BIGINT AS rides,
        coalesce(sum(total_cost), 0)::DECIMAL(18,2) AS revenue
 FROM rides GROUP BY 1, 2
@@ -394,7 +397,7 @@ def ride_cost_median_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-RIDE_COST_MEDIAN_PER_ZONE_SQL = _PARSE_CTE + """
+RIDE_COST_MEDIAN_PER_ZONE_SQL = RIDES_CTE + """
 SELECT pickup_zone, count(*)::BIGINT AS n, median(total_cost::DOUBLE) AS median_cost
 FROM rides WHERE total_cost IS NOT NULL GROUP BY pickup_zone
 """
@@ -440,7 +443,7 @@ def ride_cost_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ride_cost_linear_fit_job(spark, rides(spark, tables_dir), fresh_dir(spark, "ride_cost_linear_fit"))
 
 
-RIDE_COST_LINEAR_FIT_SQL = _PARSE_CTE + """
+RIDE_COST_LINEAR_FIT_SQL = RIDES_CTE + """
 SELECT regr_intercept(total_cost::DOUBLE, trip_miles::DOUBLE) AS intercept,
        regr_slope(total_cost::DOUBLE, trip_miles::DOUBLE) AS slope, count(*)::BIGINT AS n
 FROM rides WHERE total_cost IS NOT NULL
@@ -457,7 +460,7 @@ def ride_late_lines(spark: SparkSession, tables_dir: str, lag_seconds: int = 86_
     )
 
 
-RIDE_LATE_LINES_SQL = _PARSE_CTE + """
+RIDE_LATE_LINES_SQL = RIDES_CTE + """
 SELECT line_id, pickup_at, arrived_at, ((epoch_us(arrived_at) - epoch_us(pickup_at)) // 1000000)::BIGINT AS lag_seconds
 FROM rides WHERE epoch_us(arrived_at) - epoch_us(pickup_at) > 86400::BIGINT * 1000000
 """
@@ -471,20 +474,23 @@ def ride_zone_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int =
     over the same weekday in those weeks (hours without rides count as zero).
     Only aggregations: hourly counts, then weighted sums per zone and hour.
     """
-    r = rides(spark, tables_dir).select("pickup_zone", "pickup_at")
-    # The last pickup date, evaluated once as a scalar subquery.
-    last_day = r.agg(F.max(F.to_date("pickup_at"))).scalar()
-    days = weeks * 7
     hourly = (
-        r.withColumn("day", F.to_date("pickup_at"))
-        .where(F.col("day") > F.date_sub(last_day, days))
-        .withColumn("hour", F.hour("pickup_at"))
+        rides(spark, tables_dir)
+        .select("pickup_zone", F.to_date("pickup_at").alias("day"), F.hour("pickup_at").alias("hour"))
         .groupBy("pickup_zone", "day", "hour")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # The hourly counts are small (zones x days x 24); storing them once in the
+    # checkpoint folder lets the last-day scalar and the model read them
+    # without parsing the rides twice.
+    checkpoint_root(spark)
+    hourly = hourly.checkpoint(eager=True)
+    last_day = hourly.agg(F.max("day")).scalar()
+    days = weeks * 7
+    recent = hourly.where(F.col("day") > F.date_sub(last_day, days))
     target = F.date_add(last_day, 1)
     same_weekday = F.dayofweek("day") == F.dayofweek(target)
-    per_hour = hourly.groupBy("pickup_zone", "hour").agg(
+    per_hour = recent.groupBy("pickup_zone", "hour").agg(
         F.sum("n").alias("all_n"), F.sum(F.when(same_weekday, F.col("n")).otherwise(0)).alias("wd_n")
     )
     forecast = 0.5 * F.col("all_n") / F.lit(days) + 0.5 * F.col("wd_n") / F.lit(weeks)

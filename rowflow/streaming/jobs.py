@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowflow.operators.merge import read_if_exists
+from rowflow.plans import corpus as corpus_sql
+from rowflow.plans import rides as rides_sql
 from rowflow.plans.corpus import corpus_lines, corpus_tokens
 from rowflow.plans.merges import create_catalog, merge_plant_changes, read_catalog
 from rowflow.plans.rides import RIDE_FIELDS, first_copies, parse_ride_lines
@@ -169,13 +171,13 @@ def start_ride_zone_hourly(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Hourly rides and revenue per pickup zone, by pickup hour (event time),
-    kept in a table partitioned by pickup day.
+    kept in a table partitioned by pickup month.
 
     Re-delivered copies are dropped by a streaming de-duplication whose state
     is kept for ``redelivery_window`` of arrival time. The hourly aggregate is
     never closed, so lines landing days late still update their own hour;
     its state holds one row per (zone, hour). Each micro-batch upserts the
-    changed hours, rewriting only the days they fall on.
+    changed hours, rewriting only the months they fall in.
     """
     lines = landed_stream(spark, source_dir, schemas.RIDE_LINES, max_files_per_trigger)
     unique = with_event_time(lines, "arrived_at").withWatermark("_event_time", redelivery_window)
@@ -185,8 +187,8 @@ def start_ride_zone_hourly(
         F.count(F.lit(1)).alias("rides"),
         F.coalesce(F.sum("total_cost"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
-    sink = upsert_sink(table_dir, ["pickup_zone", "hour"], partition_col="day",
-                       partition_of=lambda df: F.to_date(df["hour"]))
+    sink = upsert_sink(table_dir, ["pickup_zone", "hour"], partition_col="month",
+                       partition_of=lambda df: F.trunc(F.to_date(df["hour"]), "month"))
     writer = hourly.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint_dir, trigger)
 
@@ -292,3 +294,29 @@ def read_plant_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
+
+
+# ---------------------------------------------------------------------------
+# what each stream's output table holds once every row has been processed
+
+WORD_COUNT_STREAM_SQL = "SELECT word, n FROM (" + corpus_sql.WORD_COUNT_SQL + ")"
+
+RIDE_PARSE_STREAM_SQL = rides_sql.RIDES_CTE + "SELECT line_id, pickup_zone, pickup_at, total_cost FROM parsed"
+
+RIDE_ZONE_HOURLY_STREAM_SQL = rides_sql.RIDES_CTE + """
+SELECT pickup_zone, date_trunc('hour', pickup_at) AS hour, count(*)::BIGINT AS rides,
+       coalesce(sum(total_cost), 0)::DECIMAL(18,2) AS revenue
+FROM rides GROUP BY 1, 2
+"""
+
+HARVEST_TOTALS_STREAM_SQL = """
+SELECT plant_id, count(*)::BIGINT AS records, coalesce(sum(qty), 0)::BIGINT AS total
+FROM (SELECT DISTINCT * FROM harvest_log) GROUP BY plant_id
+"""
+
+HARVEST_DAILY_STREAM_SQL = """
+SELECT harvested_at::DATE AS day, count(*)::BIGINT AS records, coalesce(sum(qty), 0)::BIGINT AS total
+FROM (SELECT DISTINCT * FROM harvest_log)
+WHERE recorded_at < (harvested_at::DATE + INTERVAL 8 DAY)
+GROUP BY 1
+"""

@@ -106,3 +106,13 @@ def test_user_function_map_filter_matches_python(spark, odd):
 def test_prefixed_log_lines(spark, sf001):
     got = garden.prefixed_log_lines(spark, sf001, prefix="Plant: ").collect()
     assert all(r["line"].startswith("Plant: {") for r in got)
+
+
+def test_even_quantities_doubled_with_taps(spark, odd):
+    from rowflow.sources.literal import int_range
+
+    doubled, (first, second) = garden.keep_even_and_double(int_range(spark, 1, 10, inclusive=True), "value")
+    assert sorted(r["doubled"] for r in doubled.collect()) == [4, 8, 12, 16, 20]
+    assert first.get["rows"] == 5 and first.get["sum"] == 30
+    assert second.get["rows"] == 5 and second.get["max"] == 20
+    assert_same(garden.even_quantities_doubled(spark, odd), odd, garden.EVEN_QUANTITIES_DOUBLED_SQL)

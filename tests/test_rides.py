@@ -97,7 +97,7 @@ def test_quarantine_holds_every_rejected_line(spark, sf001, tmp_path):
 
 def test_quantiles_within_rank_error(spark, sf001):
     got = rows_of(rides.ride_cost_quantiles_approx(spark, sf001))
-    costs = sorted(r[0] for r in sql_rows(sf001, rides._PARSE_CTE + "SELECT total_cost::DOUBLE FROM rides WHERE total_cost IS NOT NULL"))
+    costs = sorted(r[0] for r in sql_rows(sf001, rides.RIDES_CTE + "SELECT total_cost::DOUBLE FROM rides WHERE total_cost IS NOT NULL"))
     n = len(costs)
     assert [q for q, _ in got] == [0.5, 0.9, 0.99]
     for q, c in got:
@@ -110,7 +110,7 @@ def test_quantiles_within_rank_error(spark, sf001):
 def test_sample_per_zone_sizes(spark, sf001):
     got = rides.sample_rides_per_zone(spark, sf001, seed=3)
     sizes = {r[0]: r[1] for r in got.groupBy("pickup_zone").count().collect()}
-    expect = {z: min(5, n) for z, n in sql_rows(sf001, rides._PARSE_CTE + "SELECT pickup_zone, count(*) FROM rides GROUP BY 1")}
+    expect = {z: min(5, n) for z, n in sql_rows(sf001, rides.RIDES_CTE + "SELECT pickup_zone, count(*) FROM rides GROUP BY 1")}
     assert sizes == expect
     ids = [r[1] for r in got.collect()]
     assert len(ids) == len(set(ids))
