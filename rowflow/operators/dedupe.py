@@ -12,9 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per key, for tables where rows with the same key are identical
-    copies of one record (so any copy is the record)."""
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per record, for tables whose repeated deliveries are identical
+    rows (rows sharing an id are copies of one record).
+
+    Grouping on whole rows keeps the grouping keys in the hash map, so Spark
+    uses hash aggregation; de-duplicating on the id alone would carry the other
+    columns in aggregation buffers and fall back to sort-based aggregation.
+    """
+    return df.distinct()
+
+
+def first_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """One arbitrary row per key (for keys whose rows may differ)."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 

@@ -129,9 +129,15 @@ COMBINE_USER_FUNCTION_PER_KEY_SQL = (
 # deduplicated harvest records
 
 
-def harvest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ``harvest_id`` (its copies are identical)."""
-    return drop_copies(_harvest(spark, tables_dir), "harvest_id")
+def harvest_records(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """One row per ``harvest_id`` with ``harvest_id`` and ``columns`` (all
+    columns when none are named). Copies are identical rows, so dropping
+    repeats of the projected rows is exact, and only the needed columns are
+    read and shuffled."""
+    df = _harvest(spark, tables_dir)
+    if columns:
+        df = df.select("harvest_id", *[c for c in columns if c != "harvest_id"])
+    return drop_copies(df)
 
 
 _DEDUPED_CTE = "WITH h AS (SELECT DISTINCT * FROM harvest_log)\n"
@@ -139,7 +145,7 @@ _DEDUPED_CTE = "WITH h AS (SELECT DISTINCT * FROM harvest_log)\n"
 
 def harvest_dedupe_job(spark: SparkSession, harvest: DataFrame, output_dir: str) -> DataFrame:
     """Write one row per ``harvest_id`` to a Parquet table and read it back."""
-    drop_copies(harvest, "harvest_id").write.parquet(output_dir)
+    drop_copies(harvest).write.parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
@@ -153,7 +159,7 @@ HARVEST_DEDUPE_SQL = "SELECT DISTINCT * FROM harvest_log"
 def harvest_late_records(spark: SparkSession, tables_dir: str, lag_seconds: int = 172_800) -> DataFrame:
     """Records received more than ``lag_seconds`` after their harvest, with the
     whole seconds between the two times."""
-    recs = harvest_records(spark, tables_dir)
+    recs = harvest_records(spark, tables_dir, "plant_id", "harvested_at", "recorded_at")
     micros = F.timestamp_diff("MICROSECOND", F.col("harvested_at"), F.col("recorded_at"))
     return recs.where(micros > lag_seconds * 1_000_000).select(
         "harvest_id",
@@ -177,7 +183,9 @@ def clean_season(season: Column) -> Column:
 
 def harvest_per_season_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated records and quantities per cleaned season label."""
-    recs = harvest_records(spark, tables_dir).select(clean_season(F.col("season")).alias("season"), "qty")
+    recs = harvest_records(spark, tables_dir, "season", "qty").select(
+        clean_season(F.col("season")).alias("season"), "qty"
+    )
     return recs.groupBy("season").agg(F.count(F.lit(1)).alias("records"), _zero_sum("qty").alias("total"))
 
 
@@ -195,7 +203,7 @@ def harvest_per_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records are first summed per plant (map-side), so the catalog join sees
     one row per plant instead of one per record.
     """
-    per_plant = harvest_records(spark, tables_dir).groupBy("plant_id").agg(
+    per_plant = harvest_records(spark, tables_dir, "plant_id", "qty").groupBy("plant_id").agg(
         F.count(F.lit(1)).alias("records"), F.sum("qty").alias("qty")
     )
     durations = _plants(spark, tables_dir).select("plant_id", "duration")
@@ -213,7 +221,7 @@ FROM h LEFT JOIN plants p USING (plant_id) GROUP BY p.duration
 
 def harvest_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deduplicated record with its plant's catalog name and duration."""
-    recs = harvest_records(spark, tables_dir).select("harvest_id", "plant_id", "qty", "harvested_at")
+    recs = harvest_records(spark, tables_dir, "plant_id", "qty", "harvested_at")
     names = _plants(spark, tables_dir).select("plant_id", "name", "duration")
     return recs.join(names, "plant_id", "left").select(
         "harvest_id", "plant_id", "qty", "harvested_at", "name", "duration"
@@ -325,7 +333,7 @@ PLANTS_COUNT_BY_INITIAL_SQL = (
 
 
 def plant_changes_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drop_copies(read_table(spark, tables_dir, "plant_changes"), "change_id")
+    return drop_copies(read_table(spark, tables_dir, "plant_changes"))
 
 
 PLANT_CHANGES_DEDUPE_SQL = "SELECT DISTINCT * FROM plant_changes"
@@ -337,7 +345,7 @@ def latest_changes(
     """The latest change per plant: greatest ``changed_at``, then greatest
     ``change_id``; copies count once and ``op`` is compared ignoring case
     (normalized to lower case). ``until`` keeps changes at or before it."""
-    c = drop_copies(changes, "change_id").withColumn("op", F.lower(F.col("op")))
+    c = drop_copies(changes).withColumn("op", F.lower(F.col("op")))
     c = c.where(F.col("op").isin("upsert", "delete"))
     if until is not None:
         c = c.where(F.col("changed_at") <= F.lit(until))
