@@ -119,24 +119,19 @@ SELECT line_id, file, line_no, arrived_at, value FROM (
 # parsing and validation
 
 
-def _typed(name: str, text: Column) -> tuple[Column, Column]:
-    """(check, typed value) for one trimmed field."""
+def _typed(name: str, text: Column) -> Column:
+    """The typed value of one trimmed field, or null when its text is not of
+    the field's form (an empty optional field is also null). The cast runs
+    only on text that matched the form."""
     if name in INT_FIELDS:
-        typed = text.try_cast("int")
-        ok = text.rlike(_INT_TEXT) & typed.isNotNull()
+        typed = F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
     elif name in TIME_FIELDS:
-        typed = text.try_cast("timestamp_ntz")
-        ok = text.rlike(_TIME_TEXT) & typed.isNotNull()
+        typed = F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
     elif name in DECIMAL_FIELDS:
-        typed = text.try_cast(MONEY)
-        ok = text.rlike(_MONEY_TEXT) & typed.isNotNull()
+        typed = F.when(text.rlike(_MONEY_TEXT), text.try_cast(MONEY))
     else:
-        typed = text
-        ok = text != ""
-    if name in OPTIONAL_FIELDS:
-        ok = ok | (text == "")
-        typed = F.when(text != "", typed)
-    return ok, typed
+        typed = F.when(text != "", text)
+    return typed
 
 
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
@@ -146,24 +141,37 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     ``rejected``), ``reason`` (first failed check of a rejected line:
     ``field_count`` or ``bad_<field>``) and the 18 typed ride fields, null
     unless the line is valid. Fields are comma-split and space-trimmed.
+
+    Each step is its own projection over the previous one, so the split,
+    every field and every check are computed once per line.
     """
     line = strip_line_marks(F.col("value"), bom=False)
-    fields = F.transform(F.split(line, ",", -1), lambda x: F.trim(x))
-    staged = lines.withColumn("_line", line).withColumn("_f", fields)
-    checks, typed = [], {}
+    staged = lines.withColumn("_line", line).withColumn(
+        "_f", F.transform(F.split(F.col("_line"), ",", -1), lambda x: F.trim(x))
+    )
+    staged = staged.select(
+        "*",
+        F.size("_f").alias("_n"),
+        *[_typed(name, F.get(F.col("_f"), i)).alias(f"_t_{name}") for i, name in enumerate(RIDE_FIELDS)],
+    )
+    bad = []
     for i, name in enumerate(RIDE_FIELDS):
-        ok, value = _typed(name, F.get(F.col("_f"), i))
-        checks.append(F.when(~ok, F.lit(f"bad_{name}")))
-        typed[name] = value
-    reason = F.when(F.size("_f") != len(RIDE_FIELDS), F.lit("field_count")).otherwise(F.coalesce(*checks))
+        ok = F.col(f"_t_{name}").isNotNull()
+        if name in OPTIONAL_FIELDS:
+            ok = ok | (F.get(F.col("_f"), i) == "")
+        bad.append(F.when(~ok, F.lit(f"bad_{name}")))
+    reason = F.when(F.col("_n") != len(RIDE_FIELDS), F.lit("field_count")).otherwise(F.coalesce(*bad))
     skip = (F.col("_line") == "") | (F.get(F.col("_f"), 0) == "vendor_id")
-    kind = F.when(skip, F.lit("skip")).when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    staged = staged.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "rejected", reason)
+    staged = staged.withColumn("_reason", reason).withColumn(
+        "kind",
+        F.when(skip, F.lit("skip")).when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
     )
     valid = F.col("kind") == "valid"
     return staged.select(
-        *lines.columns, "kind", "reason", *[F.when(valid, typed[n]).alias(n) for n in RIDE_FIELDS]
+        *lines.columns,
+        "kind",
+        F.when(F.col("kind") == "rejected", F.col("_reason")).alias("reason"),
+        *[F.when(valid, F.col(f"_t_{n}")).alias(n) for n in RIDE_FIELDS],
     )
 
 
