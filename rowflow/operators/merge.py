@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from rowflow.session import path_exists
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -26,23 +27,26 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return read_if_exists(spark, f"{table_dir}/_applied")
+def _applied_marker(table_dir: str, batch_id: str) -> str:
+    return f"{table_dir}/_applied/batch_id={batch_id}"
 
 
 def is_applied(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
-    done = applied_batches(spark, table_dir)
-    return done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    return path_exists(spark, f"{_applied_marker(table_dir, batch_id)}/_SUCCESS")
 
 
 def mark_applied(spark: SparkSession, table_dir: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table_dir}/_applied")
+    marker = spark.createDataFrame([(batch_id,)], "applied string")
+    marker.write.mode("overwrite").parquet(_applied_marker(table_dir, batch_id))
+
+
+def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Ids of the batches merged into the table so far."""
+    return read_if_exists(spark, f"{table_dir}/_applied")
 
 
 def one_file_per_partition(df: DataFrame, partition_col: str) -> DataFrame:
@@ -81,10 +85,9 @@ def merge_partitions(
         return False
     data = f"{table_dir}/data"
     staging = f"{table_dir}/_staging/batch_id={batch_id}"
-    staged = read_if_exists(spark, staging)
-    if staged is None:
-        compute(read_if_exists(spark, data)).write.parquet(staging)
-        staged = spark.read.parquet(staging)
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        compute(read_if_exists(spark, data)).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
     overwrite_partitions(one_file_per_partition(staged, partition_col), data, [partition_col])
     mark_applied(spark, table_dir, batch_id)
     return True
