@@ -27,7 +27,15 @@ def upsert_sink(
             return bucket_of(F.struct(*[F.col(k) for k in keys]), buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(batch.sparkSession, table_dir, batch, keys, str(batch_id), partition_col, partition_of)
+        # The batch is used twice (emptiness, then the merge), so it is
+        # computed once; batches that change nothing (such as the no-data
+        # batches that only advance a watermark) skip the merge.
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                upsert_rows(batch.sparkSession, table_dir, batch, keys, str(batch_id), partition_col, partition_of)
+        finally:
+            batch.unpersist()
 
     return write
 
