@@ -20,7 +20,7 @@ from rowflow.operators.rows import drop_empty, wrap_record
 from rowflow.operators.udfs import user_generator
 from rowflow.session import fresh_dir
 from rowflow.sources.schemas import TEXT_LINES
-from rowflow.sources.tables import read_table, table_path
+from rowflow.sources.tables import read_table, spread_small_input, table_path
 from rowflow.sources.text import read_text, write_text, write_text_per_key
 
 # ---------------------------------------------------------------------------
@@ -52,7 +52,7 @@ def tokenize_and_count(df: DataFrame, text: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread_small_input(read_table(spark, tables_dir, "text_lines"))
 
 
 def _parse_count_lines(df: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def word_count_job(spark: SparkSession, lines_path: str, output_dir: str) -> Dat
 
     Returns the written result read back as ``word, n, line``.
     """
-    lines = spark.read.schema(TEXT_LINES).parquet(lines_path)
+    lines = spread_small_input(spark.read.schema(TEXT_LINES).parquet(lines_path))
     counts = count_words(corpus_tokens(lines).select("word"))
     write_text(counts.select(count_line(F.col("word"), F.col("n")).alias("line")), output_dir)
     return _parse_count_lines(read_text(spark, output_dir))
@@ -101,7 +101,7 @@ SELECT word, count(*)::BIGINT AS n, word || ': ' || count(*)::VARCHAR AS line FR
 
 def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over the full text of ``documents`` (line breaks separate words)."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread_small_input(read_table(spark, tables_dir, "documents").select("text"))
     counts = count_words(docs.select(F.explode(tokens(F.col("text"))).alias("word")))
     return counts.withColumn("line", count_line(F.col("word"), F.col("n")))
 
@@ -159,7 +159,7 @@ def composite_tokenize_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same tokenize-and-count step over corpus lines and conversation
     turns, each result labelled with its source."""
     lines = _lines(spark, tables_dir).transform(tokenize_and_count, "value")
-    turns = read_table(spark, tables_dir, "conversations").transform(tokenize_and_count, "text")
+    turns = spread_small_input(read_table(spark, tables_dir, "conversations")).transform(tokenize_and_count, "text")
     return lines.select(F.lit("text_lines").alias("source"), "word", "n").unionByName(
         turns.select(F.lit("conversations").alias("source"), "word", "n")
     )

@@ -22,3 +22,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    task slots (one large file or row group, for instance) round-robin over
+    all slots, so that CPU-heavy row work such as tokenizing runs everywhere.
+
+    Inputs that already come in enough partitions are returned unchanged, so
+    large tables pay no extra shuffle. Filters that Spark pushes into the scan
+    still run before the spread.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

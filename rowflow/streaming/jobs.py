@@ -44,8 +44,22 @@ def with_event_time(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("_event_time", F.col(col).cast("timestamp"))
 
 
-def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or _DEFAULT_TRIGGER)).start()
+def _start(spark: SparkSession, writer, checkpoint_dir: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the number of state-store
+    partitions of a new stateful query (Spark takes it from
+    ``spark.sql.shuffle.partitions`` when the query first starts and keeps it
+    in the checkpoint afterwards); the session setting is restored at once,
+    since a started query works on its own copy of the session."""
+    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or _DEFAULT_TRIGGER))
+    if state_partitions is None:
+        return writer.start()
+    conf = spark.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # ---------------------------------------------------------------------------
@@ -54,7 +68,7 @@ def _start(writer, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
 
 def start_word_count(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    *, trigger: dict | None = None, max_files_per_trigger: int | None = None, buckets: int = 16,
+    *, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None, buckets: int = 16,
 ) -> StreamingQuery:
     """Running word counts of streamed corpus lines, kept in a keyed table.
 
@@ -64,7 +78,7 @@ def start_word_count(
     lines = landed_stream(spark, source_dir, schemas.TEXT_LINES, max_files_per_trigger)
     counts = corpus_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_sink(table_dir, ["word"], buckets=buckets))
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger, state_partitions)
 
 
 def read_word_count(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -81,7 +95,7 @@ def start_copy_non_empty_lines(
     lines = corpus_lines(landed_stream(spark, source_dir, schemas.TEXT_LINES, max_files_per_trigger))
     kept = lines.where(F.col("line") != "").select("line_id", "line")
     writer = kept.writeStream.format("parquet").option("path", output_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_copied_lines(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -123,7 +137,7 @@ def start_ride_dedupe(
         firsts.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_ride_dedupe(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -148,7 +162,7 @@ def start_ride_parse(
         F.when(rejected, F.col("value")).alias("value"), "reason", "kind",
     )
     writer = out.writeStream.format("parquet").option("path", output_dir).partitionBy("kind").outputMode("append")
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger)
 
 
 def read_parsed_rides(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -168,7 +182,7 @@ def read_ride_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_ride_zone_hourly(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
     *, redelivery_window: str = "10 days", trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly rides and revenue per pickup zone, by pickup hour (event time),
     kept in a table partitioned by pickup month.
@@ -190,7 +204,7 @@ def start_ride_zone_hourly(
     sink = upsert_sink(table_dir, ["pickup_zone", "hour"], partition_col="month",
                        partition_of=lambda df: F.trunc(F.to_date(df["hour"]), "month"))
     writer = hourly.writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger, state_partitions)
 
 
 def read_ride_zone_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -205,7 +219,7 @@ def read_ride_zone_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_harvest_totals(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    *, copy_window: str = "1 day", trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    *, copy_window: str = "1 day", trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-plant record counts and quantity totals from streamed harvest
     records, each ``harvest_id`` counted once.
@@ -221,7 +235,7 @@ def start_harvest_totals(
         F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total")
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert_sink(table_dir, ["plant_id"]))
-    return _start(writer, checkpoint_dir, trigger)
+    return _start(spark, writer, checkpoint_dir, trigger, state_partitions)
 
 
 def read_harvest_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -239,7 +253,7 @@ def on_time(lateness_days: int = 7):
 def start_harvest_daily(
     spark: SparkSession, source_dir: str, table_dir: str, late_dir: str, checkpoints_dir: str,
     *, lateness_days: int = 7, copy_window: str = "1 day", trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Daily harvest totals over on-time records, and a side table of the
     records that came too late. Two queries over the same stream, each with
@@ -252,14 +266,16 @@ def start_harvest_daily(
         F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total")
     )
     totals_q = _start(
+        spark,
         daily.writeStream.outputMode("update").foreachBatch(
             upsert_sink(table_dir, ["day"], partition_col="month", partition_of=lambda df: F.trunc(df["day"], "month"))
         ),
-        f"{checkpoints_dir}/daily", trigger,
+        f"{checkpoints_dir}/daily", trigger, state_partitions,
     )
     late_q = _start(
+        spark,
         unique.where(~ok).writeStream.format("parquet").option("path", late_dir).outputMode("append"),
-        f"{checkpoints_dir}/late", trigger,
+        f"{checkpoints_dir}/late", trigger, state_partitions,
     )
     return totals_q, late_q
 
@@ -285,7 +301,7 @@ def start_plant_catalog_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_plant_changes(batch.sparkSession, table_dir, batch, str(batch_id), buckets=buckets)
 
-    return _start(changes.writeStream.foreachBatch(write), checkpoint_dir, trigger)
+    return _start(spark, changes.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 
 
 def read_plant_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
