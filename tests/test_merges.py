@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rowflow.plans import corpus, merges, rides
@@ -65,3 +67,24 @@ def test_catalog_ignores_older_and_repeated_changes(spark, tmp_path):
     merges.merge_plant_changes(spark, table, newer, "a", buckets=4)
     merges.merge_plant_changes(spark, table, older, "b", buckets=4)
     assert rows_of(merges.read_catalog(spark, table)) == [(1, "🍅", "Tomato 'Red'", "annual"), (3, "🥔", "Potato", None)]
+
+
+@pytest.mark.parametrize("fail_in", ["overwrite_partitions", "mark_applied"])
+def test_merge_survives_a_stop_between_steps(spark, sf001, tmp_path, monkeypatch, fail_in):
+    from rowflow.operators import merge
+
+    table = str(tmp_path / "wc")
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    merges.merge_word_counts(spark, table, lines.where("line_no <= 1000"), "old", buckets=8)
+    real = getattr(merge, fail_in)
+
+    def stop_once(*args, **kwargs):
+        # A stop between two steps of the merge, as when the driver is lost.
+        monkeypatch.setattr(merge, fail_in, real)
+        raise RuntimeError("job stopped")
+
+    monkeypatch.setattr(merge, fail_in, stop_once)
+    with pytest.raises(RuntimeError):
+        merges.merge_word_counts(spark, table, lines.where("line_no > 1000"), "new", buckets=8)
+    assert merges.merge_word_counts(spark, table, lines.where("line_no > 1000"), "new", buckets=8)
+    assert_same(merges.read_word_counts(spark, table), sf001, merges.WORD_COUNT_TABLE_SQL)
