@@ -53,12 +53,17 @@ def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 # daily zone revenue with late lines
 
 
-def merge_ride_lines(spark: SparkSession, table_dir: str, lines: DataFrame, batch_id: str) -> bool:
+def merge_ride_lines(
+    spark: SparkSession, table_dir: str, lines: DataFrame, batch_id: str, redelivery_window_days: int | None = None
+) -> bool:
     """Merge a batch of landed ride lines into the daily zone revenue table.
 
     Batches must be merged in arrival order. Lines whose copy was seen in an
     earlier batch add nothing; late rides add to the day of their pickup,
-    however old. Only the days the batch touches are rewritten.
+    however old. Only the days the batch touches are rewritten. With
+    ``redelivery_window_days`` the check against earlier lines reads only
+    those that arrived within that many days before the batch (row groups
+    outside it are skipped by their statistics) instead of the whole history.
     """
     seen_dir = f"{table_dir}/seen"
 
@@ -68,6 +73,9 @@ def merge_ride_lines(spark: SparkSession, table_dir: str, lines: DataFrame, batc
         if seen is not None:
             # A re-run of this batch must not count its own earlier copies as seen.
             seen = seen.where(F.col("batch_id").cast("string") != batch_id)
+            if redelivery_window_days is not None:
+                start = firsts.agg(F.min("arrived_at")).scalar()
+                seen = seen.where(F.col("arrived_at") >= start - F.expr(f"INTERVAL {int(redelivery_window_days)} DAYS"))
             firsts = firsts.join(seen.select("file", "line_no", "value"), ["file", "line_no", "value"], "left_anti")
         # Remember this batch's first copies; keyed by batch so a re-run replaces them.
         firsts.select("file", "line_no", "value", "line_id", "arrived_at").write.mode("overwrite").parquet(

@@ -226,7 +226,9 @@ def start_harvest_totals(
 
     Copies of a record are identical, so they share ``recorded_at``; the
     de-duplication keeps an id for ``copy_window`` of recorded time, and a
-    copy arriving later than that is dropped as late, never counted.
+    copy arriving later than that is dropped as late, never counted. Records
+    must stream in ``recorded_at`` order up to ``copy_window``: a record more
+    than that behind the newest one already seen is dropped as late.
     """
     recs = landed_stream(spark, source_dir, schemas.HARVEST_LOG, max_files_per_trigger)
     unique = with_event_time(recs, "recorded_at").withWatermark("_event_time", copy_window)
@@ -257,7 +259,12 @@ def start_harvest_daily(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Daily harvest totals over on-time records, and a side table of the
     records that came too late. Two queries over the same stream, each with
-    its own checkpoint under ``checkpoints_dir``."""
+    its own checkpoint under ``checkpoints_dir``.
+
+    Whether a record is on time is decided by its own two timestamps, not by
+    the stream's progress; the watermark only bounds the de-duplication
+    state, as in ``start_harvest_totals``.
+    """
     recs = landed_stream(spark, source_dir, schemas.HARVEST_LOG, max_files_per_trigger)
     unique = with_event_time(recs, "recorded_at").withWatermark("_event_time", copy_window)
     unique = unique.dropDuplicatesWithinWatermark(["harvest_id"]).drop("_event_time")
