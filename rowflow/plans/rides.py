@@ -94,8 +94,9 @@ def sample_ride_costs(spark: SparkSession, tables_dir: str, k: int = 10, seed: i
 
 def first_copies(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no, value): the earliest-arriving copy, ties by
-    smallest ``line_id``, all columns unchanged."""
-    return keep_first(lines, ["file", "line_no", "value"], ["arrived_at", "line_id"])
+    smallest ``line_id``, all columns unchanged. Lines are parsed after this
+    step, once per kept copy (see ``keep_first(keys_from_row=True)``)."""
+    return keep_first(lines, ["file", "line_no", "value"], ["arrived_at", "line_id"], keys_from_row=True)
 
 
 def ride_redelivery_dedupe_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
