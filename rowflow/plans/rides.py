@@ -23,7 +23,7 @@ from rowflow.operators import ranking
 from rowflow.operators.dedupe import keep_first
 from rowflow.operators.merge import one_file_per_partition
 from rowflow.session import checkpoint_root, fresh_dir
-from rowflow.sources.tables import read_table
+from rowflow.sources.tables import read_table, spread_small_input
 from rowflow.sources.text import write_text
 
 # The 18 fields of a ride line, in order, as named by the files' header.
@@ -135,6 +135,13 @@ def _typed(name: str, text: Column) -> Column:
     return typed
 
 
+def is_skipped_line(value: Column) -> Column:
+    """Empty lines and header lines (first field ``vendor_id``), which are
+    neither rides nor rejects. Cheap enough to run in the scan."""
+    line = strip_line_marks(value, bom=False)
+    return (line == "") | (F.trim(F.get(F.split(line, ",", 2), 0)) == "vendor_id")
+
+
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
     """Classify and type landed lines.
 
@@ -146,8 +153,7 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     Each step is its own projection over the previous one, so the split,
     every field and every check are computed once per line.
     """
-    line = strip_line_marks(F.col("value"), bom=False)
-    staged = lines.withColumn("_line", line).withColumn(
+    staged = lines.withColumn("_line", strip_line_marks(F.col("value"), bom=False)).withColumn(
         "_f", F.transform(F.split(F.col("_line"), ",", -1), lambda x: F.trim(x))
     )
     staged = staged.select(
@@ -162,10 +168,11 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
             ok = ok | (F.get(F.col("_f"), i) == "")
         bad.append(F.when(~ok, F.lit(f"bad_{name}")))
     reason = F.when(F.col("_n") != len(RIDE_FIELDS), F.lit("field_count")).otherwise(F.coalesce(*bad))
-    skip = (F.col("_line") == "") | (F.get(F.col("_f"), 0) == "vendor_id")
     staged = staged.withColumn("_reason", reason).withColumn(
         "kind",
-        F.when(skip, F.lit("skip")).when(F.col("_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
+        F.when(is_skipped_line(F.col("value")), F.lit("skip"))
+        .when(F.col("_reason").isNull(), F.lit("valid"))
+        .otherwise(F.lit("rejected")),
     )
     valid = F.col("kind") == "valid"
     return staged.select(
@@ -194,7 +201,9 @@ def ride_lines_parse_job(spark: SparkSession, lines: DataFrame, output_dir: str)
     text and reason (see ``rides_path`` and ``quarantine_path``). Header and
     empty lines are skipped. Returns the rides table.
     """
-    parsed = parse_ride_lines(lines).where(F.col("kind") != "skip")
+    # Skipped lines are dropped first (a cheap test that runs in the scan), so
+    # the full parse runs once per kept line, spread over all task slots.
+    parsed = parse_ride_lines(spread_small_input(lines.where(~is_skipped_line(F.col("value")))))
     rejected = F.col("kind") == "rejected"
     parsed.select(
         "line_id", "file", "line_no", "arrived_at", *RIDE_FIELDS,

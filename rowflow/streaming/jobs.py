@@ -22,7 +22,7 @@ from rowflow.plans import corpus as corpus_sql
 from rowflow.plans import rides as rides_sql
 from rowflow.plans.corpus import corpus_lines, corpus_tokens
 from rowflow.plans.merges import create_catalog, merge_plant_changes, read_catalog
-from rowflow.plans.rides import RIDE_FIELDS, first_copies, parse_ride_lines
+from rowflow.plans.rides import RIDE_FIELDS, first_copies, is_skipped_line, parse_ride_lines
 from rowflow.sources import schemas
 from rowflow.streaming.sinks import read_upserted, upsert_sink
 
@@ -155,7 +155,7 @@ def start_ride_parse(
     ``rejected`` rows the raw line and a reason. Header and empty lines are
     skipped; every landed line is processed exactly once."""
     lines = landed_stream(spark, source_dir, schemas.RIDE_LINES, max_files_per_trigger)
-    parsed = parse_ride_lines(lines).where(F.col("kind") != "skip")
+    parsed = parse_ride_lines(lines.where(~is_skipped_line(F.col("value"))))
     rejected = F.col("kind") == "rejected"
     out = parsed.select(
         "line_id", "file", "line_no", "arrived_at", *RIDE_FIELDS,
