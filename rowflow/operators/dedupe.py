@@ -29,25 +29,15 @@ def first_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def keep_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, keys_from_row: bool = False
-) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` group: the row smallest in ``order`` (lexicographic,
     e.g. earliest arrival, then smallest id), with all its columns unchanged.
-
-    With ``keys_from_row`` the key columns are also taken from the kept row
-    rather than from the grouping. Their values are the same, but Spark then
-    cannot move later filters on them below the de-duplication: costly
-    per-row work downstream (such as validating the text of a line) runs
-    once, after the shuffle, instead of once before it and again after it.
-    """
+    When no column of the kept row is used downstream, Spark prunes the
+    aggregate to a plain (hash) de-duplication of the keys."""
     rest = [c for c in df.columns if c not in keys and c not in order]
-    carried = list(order) + rest + (list(keys) if keys_from_row else [])
-    best = F.min(F.struct(*[F.col(c) for c in carried])).alias("_best")
+    best = F.min(F.struct(*[F.col(c) for c in list(order) + rest])).alias("_best")
     picked = df.groupBy(*keys).agg(best)
-    return picked.select(
-        *[F.col(c) if c in keys and not keys_from_row else F.col(f"_best.{c}").alias(c) for c in df.columns]
-    )
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -94,9 +94,8 @@ def sample_ride_costs(spark: SparkSession, tables_dir: str, k: int = 10, seed: i
 
 def first_copies(lines: DataFrame) -> DataFrame:
     """One row per (file, line_no, value): the earliest-arriving copy, ties by
-    smallest ``line_id``, all columns unchanged. Lines are parsed after this
-    step, once per kept copy (see ``keep_first(keys_from_row=True)``)."""
-    return keep_first(lines, ["file", "line_no", "value"], ["arrived_at", "line_id"], keys_from_row=True)
+    smallest ``line_id``, all columns unchanged."""
+    return keep_first(lines, ["file", "line_no", "value"], ["arrived_at", "line_id"])
 
 
 def ride_redelivery_dedupe_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
@@ -175,12 +174,15 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("rejected")),
     )
     valid = F.col("kind") == "valid"
-    return staged.select(
-        *lines.columns,
-        "kind",
+    result = F.struct(
+        F.col("kind"),
         F.when(F.col("kind") == "rejected", F.col("_reason")).alias("reason"),
         *[F.when(valid, F.col(f"_t_{n}")).alias(n) for n in RIDE_FIELDS],
     )
+    # The result leaves through a one-row generator: filters on kind then
+    # stay above it instead of being rewritten into the scan as one large
+    # predicate that repeats the split and the checks for every field.
+    return staged.select(*lines.columns, F.inline(F.array(result)))
 
 
 def valid_rides(parsed: DataFrame) -> DataFrame:
