@@ -276,3 +276,12 @@ def test_plans_use_the_intended_operators(spark, sf001):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "partial_" in plan
+
+
+def test_character_class_tests(spark):
+    from rowflow.functions.text import is_alnum, is_space
+
+    values = ["", " ", "\t　", "abc1", "ab c", "é9", "be,"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [(r[0], r[1]) for r in df.select(is_space("t"), is_alnum("t")).collect()]
+    assert got == [(v.isspace(), v.isalnum()) for v in values]
