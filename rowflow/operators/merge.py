@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowflow.session import path_exists
+from rowflow.session import path_exists, touch
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -32,21 +32,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _applied_marker(table_dir: str, batch_id: str) -> str:
-    return f"{table_dir}/_applied/batch_id={batch_id}"
+    return f"{table_dir}/_applied/{batch_id}"
 
 
 def is_applied(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
-    return path_exists(spark, f"{_applied_marker(table_dir, batch_id)}/_SUCCESS")
+    return path_exists(spark, _applied_marker(table_dir, batch_id))
 
 
 def mark_applied(spark: SparkSession, table_dir: str, batch_id: str) -> None:
-    marker = spark.createDataFrame([(batch_id,)], "applied string")
-    marker.write.mode("overwrite").parquet(_applied_marker(table_dir, batch_id))
-
-
-def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """Ids of the batches merged into the table so far."""
-    return read_if_exists(spark, f"{table_dir}/_applied")
+    """Record a batch as merged: an empty marker file named after it."""
+    touch(spark, _applied_marker(table_dir, batch_id))
 
 
 def one_file_per_partition(df: DataFrame, partition_col: str) -> DataFrame:
