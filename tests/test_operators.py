@@ -66,7 +66,7 @@ def test_word_count_file_to_file(spark, tmp_path):
 
 def test_word_count_of_three_lines(spark):
     got = {r["word"]: r["n"] for r in count_words(
-        corpus_tokens(_text_lines(spark, ["hello world hello", "this is a test file", "for learning beam"]))
+        corpus_tokens(_text_lines(spark, ["hello world hello", "this is a test file", "for reading text"]))
     ).collect()}
     assert len(got) == 10 and got["hello"] == 2 and sum(got.values()) == 11
 
