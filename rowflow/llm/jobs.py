@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowflow.llm import compression_quality, jaccard_join, language_id, mixing, packing, quality_rules, token_files
+from rowflow.llm import (
+    compression_quality,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    quality_rules,
+    substring_dedup,
+    suffix_array_dedup,
+    token_files,
+)
 from rowflow.llm.sampling import held_out
 from rowflow.session import fresh_dir
 from rowflow.sources.tables import read_table
@@ -56,3 +66,15 @@ def token_file_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: five-word shingles, similarity of three quarters or more."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document holds."""
+    kept = substring_dedup.remove_earlier_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    kept = suffix_array_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
