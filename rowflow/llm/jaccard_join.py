@@ -60,31 +60,45 @@ def _documents(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
 
 
-def _shared_shingles(docs: DataFrame, words: int) -> DataFrame:
-    """For every distinct set, the shingles that other sets hold too and how many sets hold each.
+def _packed(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple]:
+    """A row per key: the sets that have values there, their sizes, how many values each has, and the values.
 
-    Shingles travel packed: a row has those of many sets for one range of
-    hashes. Returns ``set_id, n, shared`` with ``shared`` an array of structs.
+    ``keys`` must be sorted, and the values of a set must stand together.
+    """
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+        if end > start:
+            first = np.flatnonzero(np.diff(ids[start:end], prepend=~ids[start : start + 1])) + start
+            counts = np.diff(np.append(first, end)).astype(np.int32)
+            yield int(keys[start]), ids[first].tobytes(), sizes[first].tobytes(), counts.tobytes(), *[v[start:end].tobytes() for v in values]
+
+
+def _unpacked(table: pa.Table, **values: type) -> tuple[np.ndarray, ...]:
+    """The set and its size for every value that ``_packed`` wrote to the rows of a table, and the values."""
+    kinds = {"ids": np.int64, "sizes": np.int32, "counts": np.int32} | values
+    ids, sizes, counts, *found = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in kinds.items())
+    return np.repeat(ids, counts), np.repeat(sizes, counts), *found
+
+
+def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+    """The distinct sets with enough shared shingles for a link: ``set_id, n, shared``.
+
+    ``shared`` has the shingles that other sets hold too, and how many sets
+    hold each. Shingles meet by ranges of their hashes and return to their set
+    by ranges of its id. Both ways they travel packed, many sets to a row.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    over, under = similarity
+    columns = "part long, ids binary, sizes binary, counts binary, shingles binary"
 
-    def pack(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def pack(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
         shingles = np.concatenate(list(sets.values()))
         sizes = np.array([len(s) for s in sets.values()], np.int32)
-        owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-        part = (shingles % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
-        order = np.argsort(part, kind="stable")
-        ids = np.fromiter(sets, np.int64, len(sets))
-        bounds = np.searchsorted(part[order], np.arange(parts + 1))
-        for p in range(parts):
-            mine = order[bounds[p] : bounds[p + 1]]
-            if len(mine):
-                present, counts = np.unique(owner[mine], return_counts=True)
-                columns = [ids[present], sizes[present], counts.astype(np.int32), shingles[mine]]
-                yield pa.record_batch(
-                    [pa.array([p], pa.int32()), *[pa.array([c.tobytes()], pa.binary()) for c in columns]],
-                    ["part", "ids", "sizes", "counts", "shingles"],
-                )
+        keys = (shingles % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+        order = np.argsort(keys, kind="stable")
+        ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), sizes)[order]
+        rows = _packed(keys[order], ids, np.repeat(sizes, sizes)[order], [shingles[order]])
+        return pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "ids", "sizes", "counts", "shingles"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
@@ -94,40 +108,38 @@ def _shared_shingles(docs: DataFrame, words: int) -> DataFrame:
                 sets[digest] = shingles
                 held += len(shingles)
                 if held >= _BUFFERED:
-                    yield from pack(sets)
+                    yield pack(sets)
                     sets, held = {}, 0
         if sets:
-            yield from pack(sets)
+            yield pack(sets)
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        ids, sizes, counts = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32))
-        )
-        shingles = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint64)
-        owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+        ids, sizes, shingles = _unpacked(table, shingles=np.uint64)
         order = np.argsort(shingles)
         equal = np.diff(shingles[order]) == 0
         again = order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])]
-        pairs = pd.DataFrame({"shingle": shingles[again].view(np.int64), "set_id": ids[owner[again]], "n": sizes[owner[again]]})
-        pairs = pairs.drop_duplicates(["shingle", "set_id"])  # equal sets of different tasks
-        pairs["sets"] = pairs.groupby("shingle")["set_id"].transform("size")
-        pairs = pairs[pairs["sets"] > 1].sort_values("set_id")
-        first = np.flatnonzero(np.diff(pairs["set_id"].to_numpy(), prepend=np.int64(-1) if len(pairs) == 0 else pairs["set_id"].iloc[0] - 1))
-        offsets = pa.array(np.append(first, len(pairs)).astype(np.int32))
-        shared = pa.StructArray.from_arrays(
-            [pa.array(pairs["sets"].to_numpy(np.int32)), pa.array(pairs["shingle"].to_numpy())], ["sets", "shingle"]
-        )
-        return pa.table(
-            {
-                "set_id": pa.array(pairs["set_id"].to_numpy()[first]),
-                "n": pa.array(pairs["n"].to_numpy(np.int32)[first]),
-                "shared": pa.ListArray.from_arrays(offsets, shared),
-            }
-        )
-
-    packed = docs.mapInArrow(split, "part int, ids binary, sizes binary, counts binary, shingles binary")
-    met = packed.groupBy("part").applyInArrow(meet, "set_id long, n int, shared array<struct<sets:int,shingle:long>>")
-    return met.groupBy("set_id", "n").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+        pairs = pd.DataFrame({"shingle": shingles[again], "id": ids[again], "n": sizes[again]})
+        pairs = pairs.drop_duplicates(["shingle", "id"])  # equal sets of different tasks
+        pairs["sets"] = pairs.groupby("shingle")["id"].transform("size").astype(np.int32)
+        pairs["part"] = pairs["id"] % parts
+        pairs = pairs[pairs["sets"] > 1].sort_values(["part", "id"])
+        rows = _packed(*(pairs[c].to_numpy() for c in ("part", "id", "n")), [pairs["shingle"].to_numpy(), pairs["sets"].to_numpy()])
+        names = ["part", "ids", "sizes", "counts", "shingles", "sets"]
+        types = [pa.int64(), *[pa.binary()] * 5]
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, types)], names)
+
+    def gather(key: tuple, table: pa.Table) -> pa.Table:
+        ids, sizes, shingles, sets = _unpacked(table, shingles=np.int64, sets=np.int32)
+        order = np.argsort(ids, kind="stable")
+        ids, sizes = ids[order], sizes[order]
+        first = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
+        shared = pa.StructArray.from_arrays([pa.array(sets[order]), pa.array(shingles[order])], ["sets", "shingle"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), shared)
+        found = pa.table({"set_id": pa.array(ids[first]), "n": pa.array(sizes[first]), "shared": lists})
+        return found.filter(pa.array(under * np.diff(np.append(first, len(ids))) >= over * sizes[first]))
+
+    met = docs.mapInArrow(split, columns).groupBy("part").applyInArrow(meet, columns + ", sets binary")
+    return met.groupBy("part").applyInArrow(gather, "set_id long, n int, shared array<struct<sets:int,shingle:long>>")
 
 
 def link_groups(sets: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray | None = None, similarity: tuple[int, int] = SIMILARITY) -> np.ndarray:
@@ -191,7 +203,7 @@ def _linked_sets(shared: DataFrame, similarity: tuple[int, int], block: int) ->
     """``node, component`` for every set that links to another one."""
     over, under = similarity
     least = F.ceil(F.col("n") * over / F.lit(under))
-    able = stored(shared.filter(F.size("shared") >= least), "linkable-sets")
+    able = stored(shared, "linkable-sets")
 
     rarest = F.slice(F.array_sort("shared"), F.lit(1), (F.size("shared") - least + 1).cast("int"))
     listed = able.select("set_id", F.explode(rarest).alias("s")).select("set_id", F.col("s.shingle").alias("shingle"))
@@ -247,7 +259,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: tuple[int, i
     """
     docs = docs.select("doc_id", "text")
     measured = stored(_documents(docs, words), "shingle-counts")
-    linked = _linked_sets(_shared_shingles(docs, words), similarity, block)
+    linked = _linked_sets(_shared_shingles(docs, words, similarity), similarity, block)
     named = measured.join(linked.toDF("set_id", "linked"), "set_id", "left").withColumn("group", F.coalesce("linked", "set_id"))
     named = stored(named.select("doc_id", "n_shingles", "group"), "grouped-documents")
     first = named.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))

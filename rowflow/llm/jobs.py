@@ -10,6 +10,7 @@ from rowflow.llm import (
     jaccard_join,
     language_id,
     mixing,
+    neighbour_graph,
     packing,
     quality_rules,
     substring_dedup,
@@ -70,11 +71,16 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier document holds."""
-    kept = substring_dedup.remove_earlier_passages(read_table(spark, tables_dir, "documents"))
+    kept = substring_dedup.remove_earlier_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
-    kept = suffix_array_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    kept = suffix_array_dedup.remove_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbour_graph.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +112,40 @@ def _occurrences(docs: DataFrame, passages: Passages) -> DataFrame:
     return keyed.mapInArrow(find, "anchor long, context long, doc_id long, row_key long, position long")
 
 
+def within_reach(table: pa.Table, passages: Passages) -> pa.Table:
+    """Contexts cut to where a repeated window can lie; contexts without such a place are left out.
+
+    A window extends from its anchor by half of the reach at least, to the left
+    or to the right. If no other context has the same half, no window that
+    covers this half is repeated.
+    """
+    units = np.frombuffer(b"".join(table.column("units").to_pylist()), passages.kind).astype(np.uint64)
+    sizes = pc.binary_length(table.column("units")).to_numpy() // np.dtype(passages.kind).itemsize
+    begins = np.cumsum(sizes) - sizes
+    at, half = table.column("at").to_numpy(), (passages.reach + 1) // 2
+    up, down = powers(len(units))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(units * up[: len(units)])])
+
+    def repeated(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        inside = np.flatnonzero((first >= 0) & (last <= sizes))
+        first, last = (first + begins)[inside], (last + begins)[inside]
+        _, which, counts = np.unique((sums[last] - sums[first]) * down[first], return_inverse=True, return_counts=True)
+        found = np.zeros(len(sizes), bool)
+        found[inside] = counts[which] > 1
+        return found
+
+    left, right = repeated(at - half, at + passages.anchor), repeated(at, at + passages.anchor + half)
+    first = np.where(left, 0, np.maximum(at - half, 0))
+    last = np.where(right, sizes, np.minimum(at + passages.anchor + half, sizes))
+    rows = np.flatnonzero(left | right)
+    size = np.dtype(passages.kind).itemsize
+    contents = table.column("units").to_pylist()
+    cut = [contents[r][size * a : size * b] for r, a, b in zip(rows.tolist(), first[rows].tolist(), last[rows].tolist())]
+    kept = table.take(pa.array(rows))
+    kept = kept.set_column(kept.column_names.index("units"), "units", pa.array(cut, pa.binary()))
+    return kept.set_column(kept.column_names.index("start"), "start", pa.array(kept.column("start").to_numpy() + first[rows]))
+
+
 def repeated_stretches(
     docs: DataFrame, passages: Passages, compare: Callable[[pa.Table], pa.Table], earlier_only: bool
 ) -> DataFrame:
@@ -156,15 +191,21 @@ def repeated_stretches(
                     for p in places:
                         first = max(0, p["position"] - passages.reach)
                         content = text[first : p["position"] + passages.window]
-                        rows.append((p["anchor"] % shards, *owner, first, p["again"], content.astype(passages.kind).tobytes()))
+                        at = p["position"] - first
+                        rows.append((p["anchor"] % shards, *owner, first, at, p["again"], content.astype(passages.kind).tobytes()))
             if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["shard", "doc_id", "row_key", "start", "again", "units"])
+                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["shard", "doc_id", "row_key", "start", "at", "again", "units"])
 
     texts = docs.select("text", _row_key().alias("row_key"))
     contexts = texts.join(wanted, "row_key").mapInArrow(
-        fetch, "shard long, doc_id long, row_key long, start long, again boolean, units binary"
+        fetch, "shard long, doc_id long, row_key long, start long, at long, again boolean, units binary"
     )
-    compared = contexts.groupBy("shard").applyInArrow(compare, "row_key long, first long, last long")
+
+    def compare_shard(key: tuple, table: pa.Table) -> pa.Table:
+        table = within_reach(table, passages)
+        return compare(table) if len(table) else pa.table({c: pa.array([], pa.int64()) for c in ("row_key", "first", "last")})
+
+    compared = contexts.groupBy("shard").applyInArrow(compare_shard, "row_key long, first long, last long")
     whole = met.filter("again").select(
         "row_key", F.greatest(F.col("position") - passages.reach, F.lit(0)).alias("first"), (F.col("position") + passages.window).alias("last")
     )
@@ -181,5 +222,6 @@ def marked(length: int, stretches: list[dict] | None) -> np.ndarray:
 
 
 def with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Every row of ``doc_id, text`` with the stretches of its text (null if none)."""
-    return docs.select("doc_id", "text", _row_key().alias("row_key")).join(stretches, "row_key", "left").drop("row_key")
+    """Every row of ``docs``, all columns kept, with the ``_stretches`` of its text (null if none)."""
+    stretches = stretches.select(F.col("row_key").alias("_row_key"), F.col("stretches").alias("_stretches"))
+    return docs.withColumn("_row_key", _row_key()).join(stretches, "_row_key", "left").drop("_row_key")

@@ -97,13 +97,14 @@ def remove_earlier_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word of ``doc_id, text`` that a passage of an earlier document covers.
 
     A passage is ``window`` consecutive words that also start in a document
-    with a smaller id; the input decides, not what is left of it. Returns
-    ``doc_id, n_words, n_removed, kept`` per row, with the kept words joined by
-    one space (empty for null texts). Rows without an id count as the last
-    ones; rows of the same id do not remove each other's words.
+    with a smaller id; the input decides, not what is left of it. Adds
+    ``n_words, n_removed, kept`` to every row, replacing columns of those names,
+    with the kept words joined by one space (empty for null texts). Rows without
+    an id count as the last ones; rows of the same id do not remove each other's
+    words.
     """
     passages = Passages(hashed_words, window, anchor=max(1, window // 5))
-    stretches = repeated_stretches(docs, passages, lambda key, table: earlier_passages(table, window), earlier_only=True)
+    stretches = repeated_stretches(docs, passages, lambda table: earlier_passages(table, window), earlier_only=True)
     word = re.compile(WORD.encode())
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
@@ -123,4 +124,5 @@ def remove_earlier_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             ["n_words", "n_removed", "kept"],
         )
 
-    return with_stretches(docs, stretches).select("doc_id", remove("text", "stretches").alias("r")).select("doc_id", "r.*")
+    found = with_stretches(docs, stretches).withColumn("_removed", remove("text", "_stretches")).drop("_stretches")
+    return found.withColumns({c: F.col(f"_removed.{c}") for c in ("n_words", "n_removed", "kept")}).drop("_removed")

@@ -19,16 +19,22 @@ from rowflow.llm.word_hashes import text_bytes
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of all suffixes and the rank of each, by Larsson and Sadakane's refinement.
 
-    Suffixes are grouped by their first symbol. Each round sorts the members of
-    every group by the group that follows them at the depth reached so far,
-    which doubles the depth. Suffixes alone in their group are left alone.
+    Suffixes are grouped by as many first symbols as fit in a long. Each round
+    sorts the members of every group by the group that follows them at the depth
+    reached so far, which doubles the depth. Suffixes alone in their group are
+    left alone.
     """
     n = len(symbols)
-    order = np.argsort(symbols, kind="stable")
-    heads = np.flatnonzero(np.diff(symbols[order], prepend=symbols[order[:1]] - 1))
+    base = int(symbols.max()) + 2
+    depth = max(1, int(62 / np.log2(base)))
+    padded = np.append(symbols + 1, np.zeros(depth, np.int64))  # 0 stands for the end
+    start = np.zeros(n, np.int64)
+    for i in range(depth):
+        start = start * base + padded[i : i + n]
+    order = np.argsort(start, kind="stable")
+    heads = np.flatnonzero(np.diff(start[order], prepend=-1))
     rank = np.empty(n, np.int64)
     rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
-    depth = 1
     while True:
         ranks = rank[order]
         open_ = np.zeros(n, bool)
@@ -53,17 +59,18 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, rank: np.ndarray) ->
     """How long a prefix each suffix shares with the one before it in the order, by Kasai's method.
 
     Walking through the text, the common prefix shrinks by one symbol at most
-    with each step, so no symbol is compared twice.
+    with each step, so no symbol is compared twice. The last symbol must occur
+    only once, as it ends every comparison.
     """
     text, previous = symbols.tolist(), np.where(rank > 0, order[rank - 1], -1).tolist()
-    shared, common, n = [0] * len(text), 0, len(text)
+    shared, common = [], 0
     for i, j in enumerate(previous):
         if j < 0:
             common = 0
-            continue
-        while i + common < n and j + common < n and text[i + common] == text[j + common]:
-            common += 1
-        shared[i] = common
+        else:
+            while text[i + common] == text[j + common]:
+                common += 1
+        shared.append(common)
         if common:
             common -= 1
     return np.array(shared)[order]
@@ -91,20 +98,25 @@ def repeated_strings(table: pa.Table, threshold: int) -> pa.Table:
     first = np.flatnonzero(np.diff(string, prepend=-1))
     group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(string))))
     other = (key != key[first][group]) | (place != place[first][group])
-    repeated = (np.bincount(group, other | again[owner[at]], len(first)) > 0)[group] if len(first) else other
-    hits = np.unique(np.stack([key[repeated], place[repeated]]), axis=1)
-    cut = np.flatnonzero((np.diff(hits[0]) != 0) | (np.diff(hits[1]) != 1)) + 1
-    begin, last = np.append(0, cut)[: len(hits[0])], np.append(cut, len(hits[0]))[: len(hits[0])] - 1
-    return pa.table({"row_key": hits[0][begin], "first": hits[1][begin], "last": hits[1][last] + threshold})
+    repeated = np.bincount(group, other | again[owner[at]], len(first)) > 0
+    covered = np.zeros(len(symbols) + 1, np.int8)
+    covered[at[repeated[group]]] = 1
+    edges = np.diff(covered, prepend=0)
+    begin, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+    context = owner[begin]
+    return pa.table(
+        {"row_key": row_key[context], "first": start[context] + inside[begin], "last": start[context] + inside[last] + threshold}
+    )
 
 
 def remove_repeated_strings(docs: DataFrame, threshold: int = 200) -> DataFrame:
     """Remove every byte of ``doc_id, text`` that a repeated string of ``threshold`` bytes covers.
 
     A string is repeated if it starts anywhere else as well, in the same text
-    or another; the input decides, not what is left of it. Returns ``doc_id,
-    n_bytes, n_removed, n_spans, kept`` per row, ``kept`` being the remaining
-    UTF-8 bytes (null texts count as empty). Equal rows remove each other.
+    or another; the input decides, not what is left of it. Adds ``n_bytes,
+    n_removed, n_spans, kept`` to every row, replacing columns of those names.
+    ``kept`` has the remaining UTF-8 bytes (null texts count as empty). Equal
+    rows remove each other's text.
     """
 
     def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +124,7 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 200) -> DataFrame:
         return data.astype(np.uint64), starts
 
     passages = Passages(units, threshold, anchor=max(1, threshold // 4), kind=np.uint8)
-    stretches = repeated_stretches(docs, passages, lambda key, table: repeated_strings(table, threshold), earlier_only=False)
+    stretches = repeated_stretches(docs, passages, lambda table: repeated_strings(table, threshold), earlier_only=False)
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def remove(texts: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -125,4 +137,5 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 200) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_stretches(docs, stretches).select("doc_id", remove("text", "stretches").alias("r")).select("doc_id", "r.*")
+    found = with_stretches(docs, stretches).withColumn("_removed", remove("text", "_stretches")).drop("_stretches")
+    return found.withColumns({c: F.col(f"_removed.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept")}).drop("_removed")
