@@ -95,7 +95,7 @@ def train_language_model(docs: DataFrame, per_language: int = 400, landmarks: in
 
     rows = sample.select("lang", packed_grams("text").alias("grams"), F.xxhash64("doc_id").alias("at")).collect()
     rows.sort(key=lambda r: (r["at"], r["lang"]))
-    bits = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), (1 << GRAM_BITS) // 8)
     return fit_kernel_ridge(np.unpackbits(bits, axis=1), [r["lang"] for r in rows], landmarks)
 
 

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 
 #: The characters with Unicode's White_Space property.
@@ -27,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts with a tokenizer of the ``tokenizers`` library, remembering the ids of ``remembered`` words at most."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -36,6 +37,9 @@ class WordTokenizer:
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         word = f"[^{SPACE}]+"
         self.words = re.compile(f" ?{word}|[{SPACE}]+(?!{word})|[{SPACE}]+" if keeps_spaces else word)
+        # What stands between words that are encoded together, and the id that only it has.
+        self.between = "\n" if keeps_spaces else " 0 "
+        (self.between_id,) = self.tokenizer.encode(self.between.strip(" "), add_special_tokens=False).ids
         self.word_end = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -56,14 +60,27 @@ class WordTokenizer:
 
     def _ids(self, text: str) -> bytes:
         words = self.words.findall(text)
-        if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+        if new := list(set(words).difference(self.known)):
             if len(self.known) + len(new) > self.remembered:
                 self.known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+                new = list(set(words))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many at a time, with a mark between them."""
+        mark = self.between.strip(" ")
+        alone = [w for w in words if mark in w or w.isspace()]
+        together = [w for w in words if not (mark in w or w.isspace())]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        lines = [together[i : i + 200] for i in range(0, len(together), 200)]
+        joined = self.tokenizer.encode_batch_fast([self.between.join(line) for line in lines], add_special_tokens=False)
+        for line, found in zip(lines, joined):
+            ids = np.array(found.ids, "<u4")
+            data, marks = ids.tobytes(), (4 * np.flatnonzero(ids == self.between_id)).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(line, [0, *[m + 4 for m in marks]], [*marks, len(data)], strict=True))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, null counting as empty, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self._ids, self._pieces(text or "")))
