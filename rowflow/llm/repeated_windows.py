@@ -177,7 +177,7 @@ def repeated_stretches(
     met = stored(met.filter("again or fetched").select("anchor", "doc_id", "row_key", "position", "again", "fetched"), "anchors")
 
     wanted = met.filter("fetched").groupBy("row_key", "doc_id").agg(F.collect_list(F.struct("position", "anchor", "again")).alias("places"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 16
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

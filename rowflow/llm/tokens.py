@@ -28,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordTokenizer:
     """Encodes texts with a tokenizer of the ``tokenizers`` library, remembering the ids of ``remembered`` words at most."""
 
-    def __init__(self, path: str, remembered: int = 1_200_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
