@@ -7,7 +7,7 @@ folder named after the batch, so the table is never read and overwritten by
 the same job, and a merge that stopped half-way is finished by re-running the
 same batch: a complete staging folder is reused as it is. A batch is recorded
 as applied only after its partitions are in place; applying it again is a
-no-op.
+no-op. Its staging folder is then deleted, unless an earlier run left it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowflow.session import path_exists, touch
+from rowflow.session import delete_folder, path_exists, touch
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -80,11 +80,14 @@ def merge_partitions(
         return False
     data = f"{table_dir}/data"
     staging = f"{table_dir}/_staging/batch_id={batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
+    made_here = not path_exists(spark, f"{staging}/_SUCCESS")
+    if made_here:
         compute(read_if_exists(spark, data)).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     overwrite_partitions(one_file_per_partition(staged, partition_col), data, [partition_col])
     mark_applied(spark, table_dir, batch_id)
+    if made_here:
+        delete_folder(spark, staging)
     return True
 
 

@@ -348,7 +348,7 @@ def latest_changes(
     c = drop_copies(changes).withColumn("op", F.lower(F.col("op")))
     c = c.where(F.col("op").isin("upsert", "delete"))
     if until is not None:
-        c = c.where(F.col("changed_at") <= F.lit(until))
+        c = c.where(F.col("changed_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
     if only_upserts:
         c = c.where(F.col("op") == "upsert")
     return keep_latest(c, ["plant_id"], ["changed_at", "change_id"])

@@ -66,22 +66,24 @@ def merge_ride_lines(
     outside it are skipped by their statistics) instead of the whole history.
     """
     seen_dir = f"{table_dir}/seen"
+    # With a word in front, Spark reads the name back as text and not as a number.
+    this_batch = f"{seen_dir}/batch_id=batch {batch_id}"
 
     def compute(current: DataFrame | None) -> DataFrame:
         firsts = first_copies(lines)
         seen = read_if_exists(spark, seen_dir)
         if seen is not None:
             # A re-run of this batch must not count its own earlier copies as seen.
-            seen = seen.where(F.col("batch_id").cast("string") != batch_id)
+            seen = seen.where(F.col("batch_id") != f"batch {batch_id}")
             if redelivery_window_days is not None:
                 start = firsts.agg(F.min("arrived_at")).scalar()
                 seen = seen.where(F.col("arrived_at") >= start - F.expr(f"INTERVAL {int(redelivery_window_days)} DAYS"))
             firsts = firsts.join(seen.select("file", "line_no", "value"), ["file", "line_no", "value"], "left_anti")
         # Remember this batch's first copies; keyed by batch so a re-run replaces them.
         firsts.select("file", "line_no", "value", "line_id", "arrived_at").write.mode("overwrite").parquet(
-            f"{seen_dir}/batch_id={batch_id}"
+            this_batch
         )
-        fresh = spark.read.parquet(f"{seen_dir}/batch_id={batch_id}")
+        fresh = spark.read.parquet(this_batch)
         delta = zone_day_revenue(valid_rides(parse_ride_lines(fresh.select("line_id", "file", "line_no", "arrived_at", "value"))))
         old = touched_partitions(current, delta, "pickup_date")
         merged = delta if old is None else delta.unionByName(old.select(*delta.columns))

@@ -280,7 +280,9 @@ RIDE_LINES_PARSE_SQL = RIDES_CTE + "SELECT * FROM parsed"
 
 def rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rides of the first copies of all landed lines."""
-    return valid_rides(parse_ride_lines(first_copies(_lines(spark, tables_dir))))
+    # Copies share their text, so lines that cannot hold a ride go before copies are looked for.
+    lines = _lines(spark, tables_dir).where("regexp_count(value, ',') = 17 AND NOT startswith(value, 'vendor_id')")
+    return valid_rides(parse_ride_lines(first_copies(lines)))
 
 
 # ---------------------------------------------------------------------------

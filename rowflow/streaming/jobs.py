@@ -12,7 +12,7 @@ Output tables are read with the matching ``read_*`` function.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,7 +24,7 @@ from rowflow.plans.corpus import corpus_lines, corpus_tokens
 from rowflow.plans.merges import create_catalog, merge_plant_changes, read_catalog
 from rowflow.plans.rides import RIDE_FIELDS, first_copies, is_skipped_line, parse_ride_lines
 from rowflow.sources import schemas
-from rowflow.streaming.sinks import read_upserted, upsert_sink
+from rowflow.streaming.sinks import batch_name, read_upserted, upsert_sink
 
 _DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -179,6 +179,11 @@ def read_ride_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return got.where(F.col("kind") == "rejected").select("line_id", "file", "line_no", "value", "reason")
 
 
+def _hour(col: str) -> Column:
+    """A timestamp without zone cut to its hour, whatever the session's time zone."""
+    return F.expr(f"{col} - make_dt_interval(0, 0, minute({col}), extract(SECOND FROM {col}))")
+
+
 def start_ride_zone_hourly(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
     *, redelivery_window: str = "10 days", trigger: dict | None = None,
@@ -197,7 +202,7 @@ def start_ride_zone_hourly(
     unique = with_event_time(lines, "arrived_at").withWatermark("_event_time", redelivery_window)
     unique = unique.dropDuplicatesWithinWatermark(["file", "line_no", "value"]).drop("_event_time")
     parsed = parse_ride_lines(unique).where(F.col("kind") == "valid")
-    hourly = parsed.groupBy("pickup_zone", F.date_trunc("hour", "pickup_at").alias("hour")).agg(
+    hourly = parsed.groupBy("pickup_zone", _hour("pickup_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.coalesce(F.sum("total_cost"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
     )
@@ -306,7 +311,7 @@ def start_plant_catalog_upsert(
     changes = landed_stream(spark, source_dir, schemas.PLANT_CHANGES, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_plant_changes(batch.sparkSession, table_dir, batch, str(batch_id), buckets=buckets)
+        merge_plant_changes(batch.sparkSession, table_dir, batch, batch_name(batch, batch_id), buckets=buckets)
 
     return _start(spark, changes.writeStream.foreachBatch(write), checkpoint_dir, trigger)
 

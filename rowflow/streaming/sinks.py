@@ -1,8 +1,10 @@
 """Idempotent micro-batch sinks.
 
 Structured Streaming re-runs a micro-batch with the same id and the same
-input after a failure, so a sink that keys everything it writes by the batch
-id is exactly-once: a replay replaces (or skips) what the first attempt wrote.
+input input after a failure, so a sink that keys everything it writes by the stream
+and the batch id is exactly-once: a replay replaces (or skips) what the first
+attempt wrote. A stream that starts with a new checkpoint is another stream,
+whose batches count from 0 again.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rowflow.operators.merge import bucket_of, read_if_exists, upsert_rows
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream's batch has."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id}"
+
+
 def upsert_sink(
     table_dir: str, keys: Sequence[str], partition_col: str = "bucket",
     partition_of: Callable[[DataFrame], Column] | None = None, buckets: int = 16,
@@ -33,7 +41,7 @@ def upsert_sink(
         batch.persist()
         try:
             if not batch.isEmpty():
-                upsert_rows(batch.sparkSession, table_dir, batch, keys, str(batch_id), partition_col, partition_of)
+                upsert_rows(batch.sparkSession, table_dir, batch, keys, batch_name(batch, batch_id), partition_col, partition_of)
         finally:
             batch.unpersist()
 
@@ -43,13 +51,3 @@ def upsert_sink(
 def read_upserted(spark: SparkSession, table_dir: str, columns: Sequence[str]) -> DataFrame | None:
     data = read_if_exists(spark, f"{table_dir}/data")
     return None if data is None else data.select(*columns)
-
-
-def batch_partition_sink(output_dir: str, prepare: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing ``prepare(batch, id)`` into the folder
-    ``output_dir/batch_id=<id>``; a replay overwrites the same folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch, batch_id).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
-
-    return write

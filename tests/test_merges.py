@@ -88,3 +88,14 @@ def test_merge_survives_a_stop_between_steps(spark, sf001, tmp_path, monkeypatch
         merges.merge_word_counts(spark, table, lines.where("line_no > 1000"), "new", buckets=8)
     assert merges.merge_word_counts(spark, table, lines.where("line_no > 1000"), "new", buckets=8)
     assert_same(merges.read_word_counts(spark, table), sf001, merges.WORD_COUNT_TABLE_SQL)
+
+
+def test_stopped_batch_with_a_number_for_a_name_is_finished(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/ride_lines.parquet").where("line_id % 20 = 0")
+    whole, table = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    merges.merge_ride_lines(spark, whole, lines, "07")
+    # A run that stops right after it remembered the lines of its batch leaves just these.
+    import shutil
+    shutil.copytree(f"{whole}/seen", f"{table}/seen")
+    merges.merge_ride_lines(spark, table, lines, "07")
+    assert rows_of(merges.read_zone_days(spark, table)) == rows_of(merges.read_zone_days(spark, whole)) != []

@@ -22,18 +22,13 @@ from tests.conftest import rows_of
 
 PLANT_SCHEMA = "icon string, name string, duration string"
 PLANTS = [
-    ("🍓", "Strawberry", "perennial"),
-    ("🥕", "Carrot", "biennial"),
-    ("🍆", "Eggplant", "perennial"),
-    ("🍅", "Tomato", "annual"),
-    ("🥔", "Potato", "perennial"),
+    ("🫛", "Snap Pea", "annual"),
+    ("🧅", "Shallot", "biennial"),
+    ("🫒", "Olive", "perennial"),
+    ("🍇", "Muscat", "perennial"),
 ]
-PRODUCE = ["🍓", "🥕", "🥕", "🥕", "🍆", "🍆", "🍅", "🍅", "🍅", "🌽"]
-HAMLET = (
-    "To be, or not to be: that is the question: Whether 'tis nobler in the mind to suffer, "
-    "the slings and arrows of outrageous fortune, or to take arms against a sea of troubles, "
-    "and by opposing end them. To die: to sleep"
-)
+BASKET = ["🫛", "🫛", "🍇", "🧅", "🫛", "🍇"]
+NOTE = "on wet days the hens stay in and on dry days the hens go out and out they stay"
 
 
 def _names(df):
@@ -64,69 +59,59 @@ def test_word_count_file_to_file(spark, tmp_path):
     assert written == ["hello: 2", "world: 1"]
 
 
-def test_word_count_of_three_lines(spark):
-    got = {r["word"]: r["n"] for r in count_words(
-        corpus_tokens(_text_lines(spark, ["hello world hello", "this is a test file", "for reading text"]))
-    ).collect()}
-    assert len(got) == 10 and got["hello"] == 2 and sum(got.values()) == 11
+def test_word_count_of_several_lines(spark):
+    lines = ["rain and wind", "", "wind  and more wind", "sun"]
+    got = {r["word"]: r["n"] for r in count_words(corpus_tokens(_text_lines(spark, lines))).collect()}
+    assert got == {"rain": 1, "and": 2, "wind": 3, "more": 1, "sun": 1}
 
 
 def test_space_split_top_words(spark):
-    df = spark.createDataFrame([(HAMLET,)], "line string")
+    df = spark.createDataFrame([(NOTE,)], "line string")
     pieces = df.select(F.explode(split_literal(F.col("line"), " ")).alias("word"))
-    assert pieces.count() == 43
-    counts = count_words(pieces)
-    assert counts.count() == 34
-    top = ranking.top_k(counts, [F.col("n").desc(), F.col("word")], 6).collect()
-    assert [(r["word"], r["n"]) for r in top] == [("to", 4), ("the", 3), ("To", 2), ("and", 2), ("of", 2), ("or", 2)]
+    assert pieces.count() == len(NOTE.split(" "))
+    top = ranking.top_k(count_words(pieces), [F.col("n").desc(), F.col("word")], 3).collect()
+    assert [(r["word"], r["n"]) for r in top] == [("and", 2), ("days", 2), ("hens", 2)]
 
 
 def test_word_lengths_and_keys(spark):
-    fruit = literal_table(spark, ["apple", "banana", "cherry", "durian", "guava", "melon"], "value string")
-    wrapped = rows.wrap_record(fruit, "value", into="rec")
-    assert [r[0] for r in wrapped.select(F.length("rec.value")).collect()] == [5, 6, 6, 6, 5, 5]
-    keyed = rows.with_key(fruit, F.substring("value", 1, 1))
-    assert [r["key"] for r in keyed.collect()] == ["a", "b", "c", "d", "g", "m"]
+    tools = literal_table(spark, ["rake", "hoe", "spade", "shears"], "value string")
+    wrapped = rows.wrap_record(tools, "value", into="rec")
+    assert [r[0] for r in wrapped.select(F.length("rec.value")).collect()] == [4, 3, 5, 6]
+    keyed = rows.with_key(tools, F.substring("value", 1, 1))
+    assert [r["key"] for r in keyed.collect()] == ["r", "h", "s", "s"]
 
 
-def test_evens_doubled_and_times_ten(spark):
-    evens = rows.keep_even(int_range(spark, 1, 10, inclusive=True), "value")
-    assert [r[0] for r in rows.multiply(evens, "value", 2).collect()] == [4, 8, 12, 16, 20]
-    assert [r[0] for r in rows.multiply(int_range(spark, 1, 6), "value", 10).collect()] == [10, 20, 30, 40, 50]
+def test_evens_doubled_and_times_three(spark):
+    evens = rows.keep_even(int_range(spark, 11, 17, inclusive=True), "value")
+    assert [r[0] for r in rows.multiply(evens, "value", 2).collect()] == [24, 28, 32]
+    assert [r[0] for r in rows.multiply(int_range(spark, -1, 3), "value", 3).collect()] == [-3, 0, 3, 6]
 
 
 def test_global_combiners(spark):
-    nums = literal_table(spark, [3, 4, 1, 2], "value long")
-    assert aggregate.sum_all(nums, "value").first()[0] == 10
-    assert aggregate.mean_all(nums, "value").first()[0] == 2.5
-    assert aggregate.min_all(nums, "value").first()[0] == 1
-
-
-def test_produce_counts(spark):
-    produce = literal_table(spark, PRODUCE, "value string")
-    assert aggregate.count_all(produce).first()[0] == 10
-    per = {r[0]: r[1] for r in aggregate.count_per_element(produce).collect()}
-    assert per == {"🍓": 1, "🥕": 3, "🍆": 2, "🍅": 3, "🌽": 1}
-    seasons = literal_table(
-        spark,
-        [("spring", p) for p in "🍓🥕🍆🍅"] + [("summer", p) for p in "🥕🍅🌽"] + [("fall", p) for p in "🥕🍅"]
-        + [("winter", "🍆")],
-        "key string, value string",
-    )
-    assert dict(rows_of(aggregate.count_per_key(seasons, "key"))) == {"spring": 4, "summer": 3, "fall": 2, "winter": 1}
-    sums = literal_table(spark, [("🥕", 3), ("🥕", 2), ("🍆", 1), ("🍅", 4), ("🍅", 5), ("🍅", 3)], "key string, value long")
-    assert dict(rows_of(aggregate.sum_per_key(sums, "key", "value"))) == {"🥕": 5, "🍆": 1, "🍅": 12}
+    nums = literal_table(spark, [8, -2, 15], "value long")
+    assert aggregate.sum_all(nums, "value").first()[0] == 21
+    assert aggregate.mean_all(nums, "value").first()[0] == 7.0
+    assert aggregate.min_all(nums, "value").first()[0] == -2
+
+
+def test_basket_counts(spark):
+    basket = literal_table(spark, BASKET, "value string")
+    assert aggregate.count_all(basket).first()[0] == 6
+    assert dict(rows_of(aggregate.count_per_element(basket))) == {"🫛": 3, "🍇": 2, "🧅": 1}
+    beds = literal_table(spark, [("north", 4), ("south", 1), ("north", 6), ("south", 7), ("east", 0)], "key string, value long")
+    assert dict(rows_of(aggregate.count_per_key(beds, "key"))) == {"north": 2, "south": 2, "east": 1}
+    assert dict(rows_of(aggregate.sum_per_key(beds, "key", "value"))) == {"north": 10, "south": 8, "east": 0}
 
 
 def test_plant_filters(spark):
     plants = literal_table(spark, PLANTS, PLANT_SCHEMA)
-    perennials = ["Eggplant", "Potato", "Strawberry"]
+    perennials = ["Muscat", "Olive"]
     assert _names(rows.keep_equal(plants, "duration", "perennial")) == perennials
     side = literal_table(spark, ["perennial"], "duration string")
     assert _names(lookup.singleton_filter(plants, "duration", side)) == perennials
-    typo = literal_table(spark, [p if p[1] != "Potato" else (p[0], p[1], "PERENNIAL") for p in PLANTS], PLANT_SCHEMA)
+    typo = literal_table(spark, [p if p[1] != "Olive" else (p[0], p[1], "PERENNIAL") for p in PLANTS], PLANT_SCHEMA)
     known = literal_table(spark, ["annual", "biennial", "perennial"], "duration string")
-    assert _names(lookup.membership_filter(typo, "duration", known)) == ["Carrot", "Eggplant", "Strawberry", "Tomato"]
+    assert _names(lookup.membership_filter(typo, "duration", known)) == ["Muscat", "Shallot", "Snap Pea"]
     flags = literal_table(spark, [("annual", False), ("biennial", False), ("perennial", True)], "duration string, keep boolean")
     for mode in ("raise", "false"):
         got = lookup.lookup_filter(plants, "duration", flags, "duration", "keep", on_missing=mode)
@@ -137,17 +122,17 @@ def test_plant_filters(spark):
 
 def test_record_compare_and_render(spark):
     pairs = spark.createDataFrame(
-        [("🍓", "Strawberry", "perennial", "🍓", "Strawberry", "perennial"),
-         ("🍓", "Strawberry", "perennial", "🥕", "Carrot", "biennial"),
-         ("🍓", None, "perennial", "🍓", None, "perennial"),
-         ("🍓", None, "perennial", "🍓", "", "perennial")],
+        [("🍇", "Muscat", "perennial", "🍇", "Muscat", "perennial"),
+         ("🍇", "Muscat", "perennial", "🧅", "Shallot", "biennial"),
+         ("🍇", None, "perennial", "🍇", None, "perennial"),
+         ("🍇", None, "perennial", "🍇", "", "perennial")],
         "a string, b string, c string, x string, y string, z string",
     )
     same = [r[0] for r in pairs.select(records_equal([F.col("a"), F.col("b"), F.col("c")],
                                                       [F.col("x"), F.col("y"), F.col("z")])).collect()]
     assert same == [True, False, True, False]
     rendered = pairs.select(render_record(["a", "b"])).first()[0]
-    assert rendered == '{"a":"🍓","b":"Strawberry"}'
+    assert rendered == '{"a":"🍇","b":"Muscat"}'
 
 
 # ---------------------------------------------------------------------------
