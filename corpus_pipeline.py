@@ -15,7 +15,7 @@ from rowflow.llm.jaccard_join import jaccard_components
 from rowflow.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from rowflow.llm.mixing import mix_sources
 from rowflow.llm.packing import pack_documents
-from rowflow.llm.storage import stored
+from rowflow.llm.storage import in_small_batches, stored
 from rowflow.llm.suffix_array_dedup import remove_repeated_strings
 from rowflow.sources.tables import read_table
 
@@ -31,6 +31,7 @@ def _row_id() -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble none of the languages of the corpus."""
+    docs = in_small_batches(docs)
     found = identify_language(docs, train_language_model(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.filter(known).select(COLUMNS)
@@ -41,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents without an id are told apart by their text and yield to those with one.
     """
-    numbered = docs.withColumn("_id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))))
+    numbered = in_small_batches(docs).withColumn("_id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 1).bitwiseOR(F.lit(1 << 62))))
     groups = jaccard_components(numbered.select(F.col("_id").alias("doc_id"), "text"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
     equal = Window.partitionBy("_id", "_text").orderBy("source", "lang")
@@ -59,7 +60,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     def readable(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
 
-    cut = remove_repeated_strings(docs)
+    cut = remove_repeated_strings(in_small_batches(docs))
     text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).filter("text != ''").select(COLUMNS)
 
@@ -74,7 +75,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1024 ids."""
-    return pack_documents(docs)
+    return pack_documents(in_small_batches(docs))
 
 
 STAGES = [

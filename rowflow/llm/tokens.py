@@ -93,8 +93,12 @@ def load_tokenizer(path: str) -> WordTokenizer:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
-    """``doc_id`` and ids, ``end_id`` appended, of every row of ``doc_id, text``."""
+    """``doc_id`` and ids, ``end_id`` appended, of every row of ``doc_id, text``.
+
+    The words are forgotten at the end, as the worker goes on to other tasks.
+    """
     tokenizer, end = load_tokenizer(path), end_id.to_bytes(4, "little")
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
             yield doc_id.as_py(), tokenizer.encode(text.as_py()) + end
+    tokenizer.known.clear()
