@@ -36,7 +36,7 @@ from rowflow.llm.word_hashes import hashed_runs, hashed_words
 
 #: Similarity as a fraction, so that no rounding decides about a link.
 SIMILARITY = (3, 4)
-_BUFFERED = 1_000_000
+_BUFFERED = 250_000
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
@@ -87,7 +87,7 @@ def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int]) -
     hold each. Shingles meet by ranges of their hashes and return to their set
     by ranges of its id. Both ways they travel packed, many sets to a row.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4  # several small groups to a task
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     over, under = similarity
     columns = "part long, ids binary, sizes binary, counts binary, shingles binary"
 
