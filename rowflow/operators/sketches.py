@@ -21,13 +21,22 @@ def frequent_items(
 ) -> DataFrame:
     """Estimated ``k`` most frequent values with estimated counts.
 
-    Uses a frequent-items sketch per partition, merged once; the count error
-    is at most about ``3.5 / max_items_tracked`` of the row count.
+    Every task fills a frequent-items sketch. These are merged in groups first
+    and then once more, so the last task reads few of them. The count error is
+    at most about ``3.5 / max_items_tracked`` of the row count. Where fewer than
+    ``k`` values stand out from that error, others fill the list with a count of 1.
     """
-    top = df.agg(F.expr(f"approx_top_k({col}, {int(k)}, {int(max_items_tracked)})").alias("_top"))
-    return top.select(F.explode("_top").alias("_t")).select(
-        F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias(count)
-    )
+    values = df.select(F.col(col).alias(item)).where(F.col(item).isNotNull())
+    groups = values.withColumn("_group", F.spark_partition_id() % 32).groupBy("_group")
+    merged = groups.agg(F.expr(f"approx_top_k_accumulate({item}, {int(max_items_tracked)})").alias("_sketch"))
+    top = merged.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {int(max_items_tracked)}), {int(k)})").alias("_top"))
+    top = top.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias(item), F.col("_t.count").cast("bigint").alias(count))
+    found = top.collect()  # k rows at most
+    listed = df.sparkSession.createDataFrame(found, top.schema)
+    if len(found) == k:
+        return listed
+    others = values.join(listed, item, "left_anti").distinct().limit(k - len(found))
+    return listed.unionByName(others.withColumn(count, F.lit(1).cast("bigint")))
 
 
 def quantile_estimates(

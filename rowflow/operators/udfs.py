@@ -112,49 +112,53 @@ def combine_per_key(
     *,
     empty=None,
     out: str = "total",
+    keys_held: int = 100_000,
 ) -> DataFrame:
     """Combine the non-null values of each key with an associative, commutative
     binary function ``fn``; keys whose values are all null get ``empty``.
 
-    Every partition first folds its own rows per key (map-side combine), so the
-    shuffle carries at most one partial per key and partition, and a hot key
-    never lands whole in one task. The partials are then folded per key.
+    Every task first folds its own rows per key, holding ``keys_held`` keys at
+    most, so a hot key never lands whole in one task. The partial results are
+    shuffled and sorted by key and folded as they pass by.
     """
     key_type = {f.name: f.dataType for f in df.schema.fields}[key]
-    partial_schema = T.StructType(
-        [T.StructField(key, key_type, True), T.StructField("_partial", return_type, True),
-         T.StructField("_seen", T.BooleanType(), True)]
-    )
+    partial_schema = T.StructType([T.StructField(key, key_type, True), T.StructField("_partial", return_type, True)])
     partial_arrow = _arrow_schema(partial_schema)
-
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict = {}
-        for batch in batches:
-            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if v is None:
-                    acc.setdefault(k, (False, None))
-                    continue
-                seen, cur = acc.get(k, (False, None))
-                acc[k] = (True, fn(cur, v) if seen else v)
-        yield pa.RecordBatch.from_pydict(
-            {key: list(acc.keys()),
-             "_partial": [p for _, p in acc.values()],
-             "_seen": [s for s, _ in acc.values()]},
-            schema=partial_arrow,
-        )
-
     out_schema = T.StructType([T.StructField(key, key_type, True), T.StructField(out, return_type, True)])
     out_arrow = _arrow_schema(out_schema)
 
-    def fold_group(table: pa.Table) -> pa.Table:
-        k = table.column(0)[0].as_py()
-        total, any_seen = None, False
-        for p, s in zip(table.column(1).to_pylist(), table.column(2).to_pylist()):
-            if not s:
-                continue
-            total = fn(total, p) if any_seen else p
-            any_seen = True
-        return pa.Table.from_pydict({key: [k], out: [total if any_seen else empty]}, schema=out_arrow)
-
-    partials = df.select(key, value).mapInArrow(fold_partition, partial_schema)
-    return partials.groupBy(key).applyInArrow(fold_group, out_schema)
+    def table(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        keys, values = zip(*rows) if rows else ((), ())
+        return pa.record_batch([pa.array(keys, schema[0].type), pa.array(values, schema[1].type)], schema=schema)
+
+    def joined(a, b):
+        return b if a is None else a if b is None else fn(a, b)
+
+    def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict = {}
+        for batch in batches:
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held[k] = joined(held.get(k), v)
+            if len(held) >= keys_held:
+                yield table(held.items(), partial_arrow)
+                held = {}
+        yield table(held.items(), partial_arrow)
+
+    def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list = []  # the key that is passing by and its total so far
+        for batch in batches:
+            done = []
+            for k, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if last and last[0] == k:
+                    last[1] = joined(last[1], v)
+                else:
+                    done += [last] if last else []
+                    last = [k, v]
+            yield finished(done)
+        yield finished([last] if last else [])
+
+    def finished(rows: list[list]) -> pa.RecordBatch:
+        return table([(k, empty if total is None else total) for k, total in rows], out_arrow)
+
+    partials = df.select(key, value).mapInArrow(fold_rows, partial_schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInArrow(fold_sorted, out_schema)

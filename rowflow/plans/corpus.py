@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowflow.functions.render import count_line, with_prefix
-from rowflow.functions.text import first_char, split_literal, strip_line_marks, tokens
+from rowflow.functions.text import WHITESPACE_CLASS, first_char, is_alnum, split_literal, strip_line_marks, tokens
 from rowflow.operators import aggregate, ranking, sketches
-from rowflow.operators.rows import drop_empty, wrap_record
+from rowflow.operators.rows import drop_empty, drop_space_only, wrap_record
 from rowflow.operators.udfs import user_generator
 from rowflow.session import fresh_dir
 from rowflow.sources.schemas import TEXT_LINES
@@ -77,9 +77,17 @@ def word_count_job(spark: SparkSession, lines_path: str, output_dir: str) -> Dat
     Returns the written result read back as ``word, n, line``.
     """
     lines = spread_small_input(spark.read.schema(TEXT_LINES).parquet(lines_path))
-    counts = count_words(corpus_tokens(lines).select("word"))
+    return _written_counts(count_words(corpus_tokens(lines).select("word")), output_dir)
+
+
+def _written_counts(counts: DataFrame, output_dir: str) -> DataFrame:
     write_text(counts.select(count_line(F.col("word"), F.col("n")).alias("line")), output_dir)
-    return _parse_count_lines(read_text(spark, output_dir))
+    return _parse_count_lines(read_text(counts.sparkSession, output_dir))
+
+
+def word_count_files(spark: SparkSession, text_paths: str | list[str], output_dir: str) -> DataFrame:
+    """``word_count_job`` over text files (a path, folder, glob or list)."""
+    return _written_counts(tokenize_and_count(read_text(spark, text_paths), "value"), output_dir)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +228,26 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return sketches.frequent_items(toks, "word", k, item="word", count="n_est")
 
 
+def word_classes_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: what stands between single spaces, and how much of it is letters and digits only.
+
+    Pieces that are empty or hold only white space (tabs, no-break spaces) do not count.
+    """
+    pieces = corpus_lines(_lines(spark, tables_dir)).select("path", F.explode(split_literal(F.col("line"), " ")).alias("piece"))
+    pieces = drop_space_only(drop_empty(pieces, "piece"), "piece")
+    return pieces.groupBy("path").agg(F.count(F.lit(1)).alias("pieces"), F.count_if(is_alnum("piece")).alias("alphanumeric"))
+
+
+WORD_CLASSES_PER_FILE_SQL = rf"""
+WITH p AS (
+  SELECT path, unnest(string_split(regexp_replace(regexp_replace(value, '^\x{{feff}}', ''), '\r$', ''), ' ')) AS piece
+  FROM text_lines
+)
+SELECT path, count(*)::BIGINT AS pieces, count(*) FILTER (WHERE regexp_full_match(piece, '[\p{{L}}\p{{N}}]+'))::BIGINT AS alphanumeric
+FROM p WHERE piece <> '' AND NOT regexp_full_match(piece, '[{WHITESPACE_CLASS}]+') GROUP BY path
+"""
+
+
 # ---------------------------------------------------------------------------
 # per-occurrence outputs
 
@@ -286,6 +314,11 @@ def copy_non_empty_lines_job(spark: SparkSession, lines_path: str, output_dir: s
     return kept
 
 
+def copy_non_empty_line_files(spark: SparkSession, text_paths: str | list[str], output_dir: str) -> None:
+    """Copy the non-empty lines of text files to the text folder ``output_dir``."""
+    write_text(drop_empty(read_text(spark, text_paths), "value"), output_dir)
+
+
 def copy_non_empty_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_non_empty_lines_job(
         spark, table_path(tables_dir, "text_lines"), fresh_dir(spark, "copy_non_empty_lines")
@@ -333,9 +366,11 @@ GROUP BY path
 
 
 def text_line_quarantine_job(
-    spark: SparkSession, lines: DataFrame, clean_dir: str, quarantine_dir: str, max_length: int = 10_000
+    spark: SparkSession, lines: DataFrame, output_dir: str, max_length: int = 10_000
 ) -> DataFrame:
-    """Split corpus rows into a clean table and a quarantine table.
+    """Split corpus rows into a clean table and a quarantine table in one pass.
+
+    They are the folders ``rejected=false`` and ``rejected=true`` of ``output_dir``.
 
     A line with U+FFFD is rejected as ``replacement_char``; otherwise a line
     longer than ``max_length`` code points as ``too_long``. Returns the
@@ -347,16 +382,14 @@ def text_line_quarantine_job(
             F.length("line") > max_length, F.lit("too_long")
         ),
     )
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_dir)
-    checked.where(F.col("reason").isNotNull()).select("line_id", "path", "line_no", "reason").write.parquet(
-        quarantine_dir
-    )
-    return spark.read.parquet(quarantine_dir)
+    checked = checked.withColumn("rejected", F.col("reason").isNotNull())
+    checked.write.partitionBy("rejected").parquet(output_dir)
+    written = spark.read.schema(checked.schema).parquet(output_dir)
+    return written.where("rejected").select("line_id", "path", "line_no", "reason")
 
 
 def text_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = fresh_dir(spark, "text_line_quarantine")
-    return text_line_quarantine_job(spark, _lines(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
+    return text_line_quarantine_job(spark, _lines(spark, tables_dir), fresh_dir(spark, "text_line_quarantine"))
 
 
 TEXT_LINE_QUARANTINE_SQL = r"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from rowflow.functions.render import with_prefix
 from rowflow.functions.text import first_char, trim_space
+from rowflow.functions.times import seconds, seconds_between
 from rowflow.operators import aggregate, lookup
 from rowflow.operators.dedupe import drop_copies, keep_latest
 from rowflow.operators.records import records_equal, render_record
@@ -156,15 +157,29 @@ def harvest_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 HARVEST_DEDUPE_SQL = "SELECT DISTINCT * FROM harvest_log"
 
 
+def harvest_weekly_per_plant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and quantity per plant and calendar week (named by its Monday) of the harvest."""
+    recs = harvest_records(spark, tables_dir, "plant_id", "qty", "harvested_at")
+    return recs.groupBy("plant_id", F.trunc(F.to_date("harvested_at"), "week").alias("week")).agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total")
+    )
+
+
+HARVEST_WEEKLY_PER_PLANT_SQL = _DEDUPED_CTE + """
+SELECT plant_id, date_trunc('week', harvested_at)::DATE AS week, count(*)::BIGINT AS records,
+       coalesce(sum(qty), 0)::BIGINT AS total
+FROM h GROUP BY 1, 2
+"""
+
+
 def harvest_late_records(spark: SparkSession, tables_dir: str, lag_seconds: int = 172_800) -> DataFrame:
     """Records received more than ``lag_seconds`` after their harvest, with the
     whole seconds between the two times."""
     recs = harvest_records(spark, tables_dir, "plant_id", "harvested_at", "recorded_at")
-    micros = F.timestamp_diff("MICROSECOND", F.col("harvested_at"), F.col("recorded_at"))
-    return recs.where(micros > lag_seconds * 1_000_000).select(
+    return recs.where(F.col("recorded_at") - F.col("harvested_at") > seconds(lag_seconds)).select(
         "harvest_id",
         "plant_id",
-        F.timestamp_diff("SECOND", F.col("harvested_at"), F.col("recorded_at")).cast("bigint").alias("lag_seconds"),
+        seconds_between("harvested_at", "recorded_at").alias("lag_seconds"),
     )
 
 

@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowflow.functions.csv import decimal_or_null, field_or_default
 from rowflow.functions.render import with_prefix
 from rowflow.functions.text import strip_line_marks
+from rowflow.functions.times import seconds, seconds_between
 from rowflow.operators import ranking
 from rowflow.operators.dedupe import keep_first
 from rowflow.operators.merge import one_file_per_partition
 from rowflow.session import checkpoint_root, fresh_dir
 from rowflow.sources.tables import read_table, spread_small_input
-from rowflow.sources.text import write_text
+from rowflow.sources.text import read_text, write_text
 
 # The 18 fields of a ride line, in order, as named by the files' header.
 RIDE_FIELDS = [
@@ -67,6 +68,11 @@ def ride_cost_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_cost_field(_lines(spark, tables_dir)).select("line_id", "cost_raw", "cost")
 
 
+def ride_cost_files(spark: SparkSession, csv_paths: str | list[str], output_dir: str) -> None:
+    """Write the cost field of every line of CSV files to the text folder ``output_dir``."""
+    write_text(with_cost_field(read_text(spark, csv_paths)).select("cost_raw"), output_dir)
+
+
 RIDE_COST_FIELD_SQL = r"""
 WITH l AS (SELECT line_id, string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM ride_lines),
 c AS (SELECT line_id, CASE WHEN len(f) >= 17 THEN f[17] ELSE '0.0' END AS cost_raw FROM l)
@@ -365,7 +371,7 @@ def ride_clock_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = rides(spark, tables_dir).where(F.col("dropoff_at") < F.col("pickup_at"))
     return r.select(
         "line_id", "pickup_at", "dropoff_at",
-        F.timestamp_diff("SECOND", F.col("pickup_at"), F.col("dropoff_at")).cast("bigint").alias("seconds"),
+        seconds_between("pickup_at", "dropoff_at").alias("seconds"),
     )
 
 
@@ -475,10 +481,8 @@ FROM rides WHERE total_cost IS NOT NULL
 def ride_late_lines(spark: SparkSession, tables_dir: str, lag_seconds: int = 86_400) -> DataFrame:
     """Rides whose kept line arrived more than ``lag_seconds`` after pickup."""
     r = rides(spark, tables_dir)
-    micros = F.timestamp_diff("MICROSECOND", F.col("pickup_at"), F.col("arrived_at"))
-    return r.where(micros > lag_seconds * 1_000_000).select(
-        "line_id", "pickup_at", "arrived_at",
-        F.timestamp_diff("SECOND", F.col("pickup_at"), F.col("arrived_at")).cast("bigint").alias("lag_seconds"),
+    return r.where(F.col("arrived_at") - F.col("pickup_at") > seconds(lag_seconds)).select(
+        "line_id", "pickup_at", "arrived_at", seconds_between("pickup_at", "arrived_at").alias("lag_seconds"),
     )
 
 
@@ -488,38 +492,112 @@ FROM rides WHERE epoch_us(arrived_at) - epoch_us(pickup_at) > 86400::BIGINT * 10
 """
 
 
-def ride_zone_demand_forecast(spark: SparkSession, tables_dir: str, weeks: int = 4) -> DataFrame:
-    """Forecast rides per pickup zone and hour for the day after the last pickup.
+def _hourly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per zone, day and hour of day: ``pickup_zone, day, hour, n``.
 
-    Seasonal-average model: for each zone and hour of day, the mean hourly
-    count over the last ``weeks`` weeks, blended half and half with the mean
-    over the same weekday in those weeks (hours without rides count as zero).
-    Only aggregations: hourly counts, then weighted sums per zone and hour.
+    The counts are small (zones x days x 24). Stored once in the checkpoint
+    folder, they can be read several times without parsing the rides again.
     """
-    hourly = (
-        rides(spark, tables_dir)
-        .select("pickup_zone", F.to_date("pickup_at").alias("day"), F.hour("pickup_at").alias("hour"))
-        .groupBy("pickup_zone", "day", "hour")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # The hourly counts are small (zones x days x 24); storing them once in the
-    # checkpoint folder lets the last-day scalar and the model read them
-    # without parsing the rides twice.
+    picked = rides(spark, tables_dir).select("pickup_zone", F.to_date("pickup_at").alias("day"), F.hour("pickup_at").alias("hour"))
     checkpoint_root(spark)
-    hourly = hourly.checkpoint(eager=True)
-    last_day = hourly.agg(F.max("day")).scalar()
-    days = weeks * 7
-    recent = hourly.where(F.col("day") > F.date_sub(last_day, days))
-    target = F.date_add(last_day, 1)
-    same_weekday = F.dayofweek("day") == F.dayofweek(target)
-    per_hour = recent.groupBy("pickup_zone", "hour").agg(
-        F.sum("n").alias("all_n"), F.sum(F.when(same_weekday, F.col("n")).otherwise(0)).alias("wd_n")
+    return picked.groupBy("pickup_zone", "day", "hour").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+
+
+def forecast_day(hourly: DataFrame, day: Column, weeks: int = 4) -> DataFrame:
+    """Expected rides of every zone in each of the 24 hours of ``day``: ``pickup_zone, hour, forecast``.
+
+    The mean count of that hour over the last ``weeks`` weeks before ``day``,
+    blended half and half with the mean over the same weekday in those weeks.
+    Hours without rides count as zero.
+    """
+    past = hourly.where((F.col("day") >= F.date_sub(day, 7 * weeks)) & (F.col("day") < day))
+    same_weekday = F.datediff(day, F.col("day")) % 7 == 0
+    sums = past.groupBy("pickup_zone", "hour").agg(
+        F.sum("n").alias("all_n"), F.sum(F.when(same_weekday, F.col("n")).otherwise(0)).alias("weekday_n")
+    )
+    zones = hourly.where(F.col("day") <= day).select("pickup_zone").distinct()
+    hours = zones.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    forecast = (F.col("all_n") / (7 * weeks) + F.col("weekday_n") / weeks) / 2
+    return hours.join(sums, ["pickup_zone", "hour"], "left").select(
+        "pickup_zone", "hour", F.coalesce(forecast, F.lit(0.0)).alias("forecast")
+    )
+
+
+def _hour_start(day: Column) -> Column:
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.col("hour"), F.lit(0), F.lit(0)).alias("hour")
+
+
+def ride_zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast rides per pickup zone and hour for the day after the last pickup."""
+    hourly = _hourly_rides(spark, tables_dir)
+    target = F.date_add(hourly.agg(F.max("day")).scalar(), 1)
+    return forecast_day(hourly, target).select("pickup_zone", _hour_start(target), F.col("forecast").alias("forecast_rides"))
+
+
+def ride_zone_demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast of the last full day from the days before it, next to what happened."""
+    hourly = _hourly_rides(spark, tables_dir)
+    target = F.date_sub(hourly.agg(F.max("day")).scalar(), 1)
+    happened = hourly.where(F.col("day") == target).select("pickup_zone", "hour", "n")
+    both = forecast_day(hourly, target).join(happened, ["pickup_zone", "hour"], "left")
+    actual = F.coalesce("n", F.lit(0).cast("bigint"))
+    return both.select(
+        "pickup_zone", _hour_start(target), "forecast", actual.alias("actual"), F.abs(F.col("forecast") - actual).alias("abs_error")
     )
-    forecast = 0.5 * F.col("all_n") / F.lit(days) + 0.5 * F.col("wd_n") / F.lit(weeks)
-    return per_hour.select(
-        "pickup_zone",
-        F.make_timestamp_ntz(
-            F.year(target), F.month(target), F.dayofmonth(target), F.col("hour"), F.lit(0), F.lit(0)
-        ).alias("hour"),
-        forecast.alias("forecast_rides"),
+
+
+RIDE_ZONE_DEMAND_FORECAST_BACKTEST_SQL = RIDES_CTE + """
+, h AS (SELECT pickup_zone, pickup_at::DATE AS day, hour(pickup_at) AS hour, count(*) AS n FROM rides GROUP BY ALL),
+d AS (SELECT max(day) - 1 AS target FROM h),
+cells AS (
+  SELECT pickup_zone, target, r.hour::INTEGER AS hour
+  FROM (SELECT DISTINCT pickup_zone, target FROM h, d WHERE day <= target), range(24) r(hour)
+), sums AS (
+  SELECT c.pickup_zone, c.target, c.hour,
+         coalesce(sum(n) FILTER (WHERE day < target AND day >= target - 28), 0)::DOUBLE AS all_n,
+         coalesce(sum(n) FILTER (WHERE day < target AND day >= target - 28 AND (target - day) % 7 = 0), 0)::DOUBLE AS weekday_n,
+         coalesce(sum(n) FILTER (WHERE day = target), 0)::BIGINT AS actual
+  FROM cells c LEFT JOIN h ON h.pickup_zone = c.pickup_zone AND h.hour = c.hour GROUP BY ALL
+)
+SELECT pickup_zone, target::TIMESTAMP + to_hours(hour) AS hour, all_n / 56 + weekday_n / 8 AS forecast, actual,
+       abs(all_n / 56 + weekday_n / 8 - actual) AS abs_error
+FROM sums
+"""
+
+
+def _joined_sessions(runs: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join runs ``session_start, session_end, rides`` of the same ``keys`` that follow each other within the gap."""
+    order = Window.partitionBy(*keys).orderBy("session_start")
+    pause = F.col("session_start") - F.lag("session_end").over(order)
+    begins = F.when(pause < seconds(gap_seconds), 0).otherwise(1)
+    numbered = runs.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("rides").alias("rides")
+    ).drop("_session")
+
+
+def ride_zone_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1_800) -> DataFrame:
+    """Runs of rides per pickup zone whose pickups follow each other in less than ``gap_seconds``.
+
+    Runs are found within each day first. Only these are then joined across
+    midnight, so no task sorts all rides of a busy zone.
+    """
+    picked = rides(spark, tables_dir).groupBy("pickup_zone", "pickup_at").agg(F.count(F.lit(1)).alias("rides"))
+    single = picked.select(
+        "pickup_zone", F.to_date("pickup_at").alias("day"), F.col("pickup_at").alias("session_start"),
+        F.col("pickup_at").alias("session_end"), "rides",
     )
+    daily = _joined_sessions(single, ["pickup_zone", "day"], gap_seconds)
+    return _joined_sessions(daily.drop("day"), ["pickup_zone"], gap_seconds)
+
+
+RIDE_ZONE_SESSIONS_SQL = RIDES_CTE + """
+, g AS (
+  SELECT pickup_zone, pickup_at,
+         CASE WHEN epoch_us(pickup_at) - lag(epoch_us(pickup_at)) OVER (PARTITION BY pickup_zone ORDER BY pickup_at)
+                   < 1800000000 THEN 0 ELSE 1 END AS begins
+  FROM rides
+), numbered AS (SELECT *, sum(begins) OVER (PARTITION BY pickup_zone ORDER BY pickup_at) AS session FROM g)
+SELECT pickup_zone, min(pickup_at) AS session_start, max(pickup_at) AS session_end, count(*)::BIGINT AS rides
+FROM numbered GROUP BY pickup_zone, session
+"""

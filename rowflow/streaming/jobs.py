@@ -179,6 +179,19 @@ def read_ride_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     return got.where(F.col("kind") == "rejected").select("line_id", "file", "line_no", "value", "reason")
 
 
+def _once(stream: DataFrame, key: list[str], order: str, window: str | None) -> DataFrame:
+    """The first copy of every streamed row with the same ``key``.
+
+    The state remembers every key, so neither late copies nor late rows are
+    misjudged. With a ``window`` it forgets keys that long after their
+    ``order`` time; rows that are later than that are dropped.
+    """
+    if window is None:
+        return stream.dropDuplicates(key)
+    timed = with_event_time(stream, order).withWatermark("_event_time", window)
+    return timed.dropDuplicatesWithinWatermark(key).drop("_event_time")
+
+
 def _hour(col: str) -> Column:
     """A timestamp without zone cut to its hour, whatever the session's time zone."""
     return F.expr(f"{col} - make_dt_interval(0, 0, minute({col}), extract(SECOND FROM {col}))")
@@ -186,21 +199,21 @@ def _hour(col: str) -> Column:
 
 def start_ride_zone_hourly(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    *, redelivery_window: str = "10 days", trigger: dict | None = None,
+    *, redelivery_window: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly rides and revenue per pickup zone, by pickup hour (event time),
     kept in a table partitioned by pickup month.
 
-    Re-delivered copies are dropped by a streaming de-duplication whose state
-    is kept for ``redelivery_window`` of arrival time. The hourly aggregate is
+    Re-delivered copies are dropped however late they come, unless
+    ``redelivery_window`` limits how long lines are remembered. The hourly aggregate is
     never closed, so lines landing days late still update their own hour;
     its state holds one row per (zone, hour). Each micro-batch upserts the
     changed hours, rewriting only the months they fall in.
     """
     lines = landed_stream(spark, source_dir, schemas.RIDE_LINES, max_files_per_trigger)
-    unique = with_event_time(lines, "arrived_at").withWatermark("_event_time", redelivery_window)
-    unique = unique.dropDuplicatesWithinWatermark(["file", "line_no", "value"]).drop("_event_time")
+    able = lines.where("regexp_count(value, ',') = 17 AND NOT startswith(value, 'vendor_id')")
+    unique = _once(able, ["file", "line_no", "value"], "arrived_at", redelivery_window)
     parsed = parse_ride_lines(unique).where(F.col("kind") == "valid")
     hourly = parsed.groupBy("pickup_zone", _hour("pickup_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("rides"),
@@ -224,20 +237,17 @@ def read_ride_zone_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_harvest_totals(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    *, copy_window: str = "1 day", trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+    *, copy_window: str | None = None, trigger: dict | None = None, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-plant record counts and quantity totals from streamed harvest
     records, each ``harvest_id`` counted once.
 
-    Copies of a record are identical, so they share ``recorded_at``; the
-    de-duplication keeps an id for ``copy_window`` of recorded time, and a
-    copy arriving later than that is dropped as late, never counted. Records
-    must stream in ``recorded_at`` order up to ``copy_window``: a record more
-    than that behind the newest one already seen is dropped as late.
+    Records may come in any order. A ``copy_window`` of recorded time bounds
+    the state for streams in ``recorded_at`` order: a record more than that
+    behind the newest one already seen is dropped.
     """
     recs = landed_stream(spark, source_dir, schemas.HARVEST_LOG, max_files_per_trigger)
-    unique = with_event_time(recs, "recorded_at").withWatermark("_event_time", copy_window)
-    unique = unique.dropDuplicatesWithinWatermark(["harvest_id"]).drop("_event_time")
+    unique = _once(recs, ["harvest_id"], "recorded_at", copy_window)
     totals = unique.groupBy("plant_id").agg(
         F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total")
     )
@@ -259,7 +269,7 @@ def on_time(lateness_days: int = 7):
 
 def start_harvest_daily(
     spark: SparkSession, source_dir: str, table_dir: str, late_dir: str, checkpoints_dir: str,
-    *, lateness_days: int = 7, copy_window: str = "1 day", trigger: dict | None = None,
+    *, lateness_days: int = 7, copy_window: str | None = None, trigger: dict | None = None,
     max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Daily harvest totals over on-time records, and a side table of the
@@ -267,12 +277,11 @@ def start_harvest_daily(
     its own checkpoint under ``checkpoints_dir``.
 
     Whether a record is on time is decided by its own two timestamps, not by
-    the stream's progress; the watermark only bounds the de-duplication
+    the stream's progress; ``copy_window`` only bounds the de-duplication
     state, as in ``start_harvest_totals``.
     """
     recs = landed_stream(spark, source_dir, schemas.HARVEST_LOG, max_files_per_trigger)
-    unique = with_event_time(recs, "recorded_at").withWatermark("_event_time", copy_window)
-    unique = unique.dropDuplicatesWithinWatermark(["harvest_id"]).drop("_event_time")
+    unique = _once(recs, ["harvest_id"], "recorded_at", copy_window)
     ok = on_time(lateness_days)
     daily = unique.where(ok).groupBy(F.to_date("harvested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("total")

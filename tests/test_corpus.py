@@ -17,6 +17,7 @@ ORACLE_JOBS = [
     (corpus.composite_tokenize_count, corpus.COMPOSITE_TOKENIZE_COUNT_SQL),
     (corpus.word_bigram_counts, corpus.WORD_BIGRAM_COUNTS_SQL),
     (corpus.distinct_words_exact, corpus.DISTINCT_WORDS_EXACT_SQL),
+    (corpus.word_classes_per_file, corpus.WORD_CLASSES_PER_FILE_SQL),
     (corpus.word_lengths, corpus.WORD_LENGTHS_SQL),
     (corpus.words_keyed_by_initial, corpus.WORDS_KEYED_BY_INITIAL_SQL),
     (corpus.inverted_index, corpus.INVERTED_INDEX_SQL),
@@ -58,6 +59,32 @@ def test_top_words_approx_within_bound(spark, sf001):
     assert worst_listed >= best_unlisted - 0.002 * total
 
 
+def test_equally_frequent_words_fill_the_list(spark):
+    from rowflow.operators.sketches import frequent_items
+
+    words = spark.range(300_000).select(F.col("id").cast("string").alias("w"))
+    got = frequent_items(words, "w", 100).collect()
+    assert len({r[0] for r in got}) == 100 and all(r[1] <= 300 for r in got)
+
+
+def test_jobs_start_from_text_files(spark, tmp_path):
+    source, counted, copied = tmp_path / "in.txt", str(tmp_path / "counted"), str(tmp_path / "copied")
+    source.write_bytes("oak elm oak\r\n\n  \nelm".encode())
+    assert rows_of(corpus.word_count_files(spark, str(source), counted)) == [("elm", 2, "elm: 2"), ("oak", 2, "oak: 2")]
+    corpus.copy_non_empty_line_files(spark, str(source), copied)
+    assert sorted(r[0] for r in spark.read.text(copied).collect()) == ["  ", "elm", "oak elm oak"]
+
+
+def test_sampled_words_are_logged(spark, sf001):
+    from glob import glob
+
+    words = corpus.sample_text_words(spark, sf001)
+    (path,) = {r[0].removeprefix("file:").rpartition("/sample/")[0] for r in words.select(F.input_file_name()).collect()}
+    logged = spark.read.text(f"/{path.lstrip('/')}/log")
+    assert glob(f"/{path.lstrip('/')}/log/part-*")
+    assert sorted(r[0] for r in logged.collect()) == sorted(f"Word: {r['word']}" for r in words.collect())
+
+
 def test_samples_are_whole_rows_of_the_input(spark, sf001):
     lines = corpus.sample_text_lines(spark, sf001, seed=7)
     got = rows_of(lines)

@@ -27,6 +27,7 @@ ORACLE_JOBS = [
     (garden.combine_user_function_per_key, garden.COMBINE_USER_FUNCTION_PER_KEY_SQL),
     (garden.harvest_dedupe, garden.HARVEST_DEDUPE_SQL),
     (garden.harvest_late_records, garden.HARVEST_LATE_RECORDS_SQL),
+    (garden.harvest_weekly_per_plant, garden.HARVEST_WEEKLY_PER_PLANT_SQL),
     (garden.harvest_per_season_normalized, garden.HARVEST_PER_SEASON_NORMALIZED_SQL),
     (garden.harvest_per_duration, garden.HARVEST_PER_DURATION_SQL),
     (garden.harvest_enriched, garden.HARVEST_ENRICHED_SQL),

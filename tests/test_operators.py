@@ -185,6 +185,16 @@ def test_sample_is_stable_under_repartition(spark):
     assert a == b
 
 
+def test_samples_are_uniform(spark):
+    # 2,000 groups of 20 rows, 5 drawn from each: every place is drawn about 500 times.
+    df = spark.range(40_000).selectExpr("id DIV 20 AS g", "id % 20 AS place", "id AS row_id")
+    drawn = ranking.sample_per_group(df, "g", 5, ["row_id"], seed=3).groupBy("place").count().collect()
+    assert len(drawn) == 20 and all(abs(r["count"] - 500) < 100 for r in drawn)
+    rows_ = spark.range(1_000).withColumnRenamed("id", "row_id").coalesce(1).cache()
+    seen = [r[0] for seed in range(40) for r in ranking.sample_fixed(rows_, 10, ["row_id"], seed=seed).collect()]
+    assert 430 < sum(seen) / len(seen) < 570 and len(set(seen)) > 280
+
+
 def test_text_reader_line_ends(spark):
     d = tempfile.mkdtemp(prefix="run-")
     with open(os.path.join(d, "part.txt"), "wb") as fh:

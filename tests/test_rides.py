@@ -23,6 +23,8 @@ ORACLE_JOBS = [
     (rides.ride_cost_median_per_zone, rides.RIDE_COST_MEDIAN_PER_ZONE_SQL),
     (rides.ride_cost_linear_fit, rides.RIDE_COST_LINEAR_FIT_SQL),
     (rides.ride_late_lines, rides.RIDE_LATE_LINES_SQL),
+    (rides.ride_zone_demand_forecast_backtest, rides.RIDE_ZONE_DEMAND_FORECAST_BACKTEST_SQL),
+    (rides.ride_zone_sessions, rides.RIDE_ZONE_SESSIONS_SQL),
 ]
 
 
@@ -122,8 +124,16 @@ def test_sample_ride_costs(spark, sf001):
     assert set(got) <= set(sql_rows(sf001, rides.RIDE_COST_FIELD_SQL))
 
 
-def test_forecast_has_24_hours_per_zone_at_most(spark, sf001):
+def test_costs_of_csv_files(spark, tmp_path):
+    # Made-up CSV lines: a full one and one that is cut short.
+    source, out = tmp_path / "rides.csv", str(tmp_path / "costs")
+    source.write_text(",".join(["x"] * 16 + ["7.25", "0"]) + "\r\nx,y\r\n")
+    rides.ride_cost_files(spark, str(source), out)
+    assert sorted(r[0] for r in spark.read.text(out).collect()) == ["0.0", "7.25"]
+
+
+def test_forecast_has_24_hours_per_zone(spark, sf001):
     got = rides.ride_zone_demand_forecast(spark, sf001)
-    assert got.groupBy("pickup_zone").count().where("count > 24").count() == 0
+    assert got.groupBy("pickup_zone").count().where("count != 24").count() == 0
     assert got.where("forecast_rides < 0").count() == 0
     assert got.select(F.to_date("hour")).distinct().count() == 1
