@@ -14,8 +14,3 @@ def with_prefix(prefix: str, value: Column) -> Column:
 def count_line(word: Column, n: Column) -> Column:
     """``word: n`` with n in plain decimal."""
     return F.concat(word, F.lit(": "), n.cast("string"))
-
-
-def as_json(*cols: str) -> Column:
-    """One JSON object per row with the named columns as members."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))

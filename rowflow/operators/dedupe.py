@@ -23,12 +23,6 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One arbitrary row per key (for keys whose rows may differ)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` group: the row smallest in ``order`` (lexicographic,
     e.g. earliest arrival, then smallest id), with all its columns unchanged.

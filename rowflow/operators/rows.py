@@ -1,11 +1,11 @@
-"""Row-wise operators: maps, filters, flattening and tokenizing."""
+"""Row-wise operators: maps, filters and flattening."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowflow.functions.text import is_space, split_literal, tokens
+from rowflow.functions.text import is_space
 
 
 def keep_even(df: DataFrame, col: str) -> DataFrame:
@@ -49,17 +49,3 @@ def flatten(df: DataFrame, col: str, out: str, position: str | None = None) -> D
     if position is None:
         return df.select(*others, F.explode(col).alias(out))
     return df.select(*others, F.posexplode(col).alias(position, out))
-
-
-def tokenize(df: DataFrame, col: str, out: str = "word", position: str | None = "position") -> DataFrame:
-    """One row per whitespace-separated token of ``col`` (see ``functions.text.tokens``)."""
-    arr = df.withColumn("_tokens", tokens(F.col(col))).drop(col)
-    return flatten(arr, "_tokens", out, position)
-
-
-def split_pieces(
-    df: DataFrame, col: str, delimiter: str, out: str = "piece", position: str | None = "position"
-) -> DataFrame:
-    """One row per piece of ``col`` split on a literal delimiter; empty pieces kept."""
-    arr = df.withColumn("_pieces", split_literal(F.col(col), delimiter)).drop(col)
-    return flatten(arr, "_pieces", out, position)

@@ -228,12 +228,20 @@ def quarantine_path(output_dir: str) -> str:
     return f"{output_dir.rstrip('/')}/kind=rejected"
 
 
+def _parsed_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table with its schema stated, so that a kind without rows reads as empty."""
+    types = {c: "int" for c in INT_FIELDS} | {c: "timestamp_ntz" for c in TIME_FIELDS} | {c: MONEY for c in DECIMAL_FIELDS}
+    fields = [f"{c} {types.get(c, 'string')}" for c in RIDE_FIELDS]
+    lines = ["line_id bigint", "file string", "line_no bigint", "arrived_at timestamp_ntz"]
+    return spark.read.schema(", ".join([*lines, *fields, "value string", "reason string", "kind string"])).parquet(output_dir)
+
+
 def read_rides_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(rides_path(output_dir)).select("line_id", "file", "line_no", "arrived_at", *RIDE_FIELDS)
+    return _parsed_table(spark, output_dir).where("kind = 'valid'").select("line_id", "file", "line_no", "arrived_at", *RIDE_FIELDS)
 
 
 def read_quarantine_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path(output_dir)).select("line_id", "file", "line_no", "value", "reason")
+    return _parsed_table(spark, output_dir).where("kind = 'rejected'").select("line_id", "file", "line_no", "value", "reason")
 
 
 def ride_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

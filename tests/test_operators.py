@@ -195,6 +195,21 @@ def test_samples_are_uniform(spark):
     assert 430 < sum(seen) / len(seen) < 570 and len(set(seen)) > 280
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_time_differences_ignore_the_session_zone(spark, zone):
+    from rowflow.functions.times import seconds, seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # New York skips the hour from 2:00 on this day.
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 01:30:00' AS a, timestamp_ntz'2026-03-08 03:30:00' AS b")
+        got = df.select(seconds_between("a", "b"), seconds_between("b", "a"), F.col("b") - F.col("a") > seconds(7_199)).first()
+        assert tuple(got) == (7_200, -7_200, True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_text_reader_line_ends(spark):
     d = tempfile.mkdtemp(prefix="run-")
     with open(os.path.join(d, "part.txt"), "wb") as fh:

@@ -124,6 +124,13 @@ def test_sample_ride_costs(spark, sf001):
     assert set(got) <= set(sql_rows(sf001, rides.RIDE_COST_FIELD_SQL))
 
 
+def test_lines_without_a_ride_give_empty_tables(spark, sf001, tmp_path):
+    none = spark.read.parquet(f"{sf001}/ride_lines.parquet").where("value = ''")
+    out = str(tmp_path / "parsed")
+    assert rides.ride_lines_parse_job(spark, none, out).count() == 0
+    assert rides.read_quarantine_table(spark, out).count() == 0
+
+
 def test_costs_of_csv_files(spark, tmp_path):
     # Made-up CSV lines: a full one and one that is cut short.
     source, out = tmp_path / "rides.csv", str(tmp_path / "costs")
