@@ -20,8 +20,8 @@ from rowflow.llm.suffix_array_dedup import remove_repeated_strings
 from rowflow.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Texts that resemble no known language score about a quarter.
-LEAST_LANGUAGE_SCORE = 0.35
+#: How far the score of a text must exceed that of texts that resemble no known language.
+LANGUAGE_MARGIN = 0.1
 
 
 def _row_id() -> Column:
@@ -30,11 +30,18 @@ def _row_id() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that resemble none of the languages of the corpus."""
+    """Drop texts without letters and texts that resemble none of the languages of the corpus.
+
+    Text that resembles none of ``n`` languages scores about ``1 / n``. With
+    fewer than two languages there is nothing to tell apart, and all texts with
+    letters stay.
+    """
     docs = in_small_batches(docs)
-    found = identify_language(docs, train_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(COLUMNS)
+    model = train_language_model(docs)
+    if len(model.languages) < 2:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 1 / len(model.languages) + LANGUAGE_MARGIN)
+    return identify_language(docs, model).filter(known).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

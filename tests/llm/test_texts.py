@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from rowflow.llm import compression_quality, language_id, mixing, packing, quality_rules, token_files
 from rowflow.llm.jaccard_join import jaccard_components, link_groups
 from rowflow.llm.substring_dedup import SuffixAutomaton, remove_earlier_passages
@@ -224,3 +225,16 @@ def test_classifiers_learn(spark):
     assert compression_quality.score_quality(odd, quality).filter("score between 0 and 1").count() == 3
     assert compression_quality.train_compression_model(train.filter("label = 1")) is None
     assert language_id.identify_language(test, language_id.train_language_model(train.limit(0))).filter("lang_pred = 'und'").count() == 100
+
+
+def test_language_filter_follows_the_number_of_languages(spark):
+    rng = random.Random(2)
+    syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "ung", "ber"], None: ["жщ", "фы", "эю", "цъ"]}
+    made = [
+        (i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(60)), lang, "s", 1)
+        for i, lang in enumerate(["aa", "bb"] * 60 + [None] * 10)
+    ]
+    docs = spark.createDataFrame([*made, (900, "12 %", None, "s", 4), (901, None, None, "s", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == set(range(120))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in keep_known_languages(spark, unlabelled, "").collect()} == set(range(130))
