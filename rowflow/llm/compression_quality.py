@@ -4,6 +4,10 @@ Two zstandard dictionaries are built, one from good and one from bad text. A
 text that the good dictionary compresses better than the bad one reads like the
 good examples. The difference of the two sizes, divided by the length of the
 text, is turned into a probability by logistic regression.
+
+Texts are compressed in blocks that each start afresh with the dictionary.
+Otherwise a long text would soon be compressed by its own history, which serves
+both sides alike, and only its beginning would count.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from rowflow.llm.sampling import sample_per_class
 #: Bytes of each dictionary, and characters that one document gives to it.
 DICTIONARY_BYTES = 112_640
 PASSAGE_CHARS = 2_000
+#: Bytes of text that are compressed at a time.
+BLOCK_BYTES = 4_096
 LEVEL = 3
 
 
@@ -44,7 +50,8 @@ class CompressionModel:
         for row, text in enumerate(texts):
             if text.is_valid and (data := text.as_buffer()).size:
                 lengths[row] = data.size
-                sizes[:, row] = [len(p.compress(data)) for p in packers]
+                blocks = [data[start : start + BLOCK_BYTES] for start in range(0, data.size, BLOCK_BYTES)]
+                sizes[:, row] = [sum(len(p.compress(block)) for block in blocks) for p in packers]
         return (sizes[1] - sizes[0]) / lengths
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,6 +224,10 @@ def test_classifiers_learn(spark):
     quality = compression_quality.train_compression_model(train)
     assert compression_quality.score_quality(test, quality).filter("predicted != label").count() <= 3
     assert compression_quality.score_quality(odd, quality).filter("score between 0 and 1").count() == 3
+    for wanted in (0, 1):  # long texts are told apart as clearly as short ones
+        texts = [text for _, text, _, label in made if label == wanted]
+        short, long = quality.differences(pa.array([" ".join(texts[:8]), " ".join(texts)]))
+        assert 0.5 < long / short < 2
     assert compression_quality.train_compression_model(train.filter("label = 1")) is None
     assert language_id.identify_language(test, language_id.train_language_model(train.limit(0))).filter("lang_pred = 'und'").count() == 100
 
