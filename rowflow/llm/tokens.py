@@ -3,6 +3,8 @@
 A byte-pair tokenizer never joins characters across the start of a run of white
 space. So a text can be cut there, each distinct piece encoded once per Python
 worker, and the ids put together again. They equal those of the whole text.
+Special tokens divide a text before its words do, so texts that quote one are
+encoded as they are.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.special = re.compile("|".join(special) or "(?!)")
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         word = f"[^{SPACE}]+"
         self.words = re.compile(f" ?{word}|[{SPACE}]+(?!{word})|[{SPACE}]+" if keeps_spaces else word)
@@ -59,6 +62,8 @@ class WordTokenizer:
         yield text[start:]
 
     def _ids(self, text: str) -> bytes:
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         words = self.words.findall(text)
         if new := list(set(words).difference(self.known)):
             if len(self.known) + len(new) > self.remembered:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from corpus_pipeline import keep_known_languages
 from rowflow.llm import compression_quality, language_id, mixing, packing, quality_rules, token_files
@@ -168,10 +169,22 @@ def test_mix_meets_targets(spark, docs):
 def test_word_by_word_ids_equal_those_of_whole_texts(rows, name):
     tokenizer = WordTokenizer(tokenizer_file(name), remembered=50)
     texts = [t or "" for _, t, *_ in rows] + ["don't 0 10 x0y\n0", "\r\n\r\n A", "  x　y\t", "<|endoftext|> is text"]
-    for text, whole in zip(texts, tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)):
+    for text, whole in zip(texts, Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == whole.ids
 
 
+def test_quoted_special_tokens_get_their_own_id(tmp_path):
+    made = Tokenizer(models.BPE())
+    made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    made.train_from_iterator(["some  text   of words"] * 9, trainers.BpeTrainer(special_tokens=["<|endoftext|>"], initial_alphabet=alphabet, show_progress=False))
+    made.save(path := str(tmp_path / "made.json"))
+    tokenizer = WordTokenizer(path)
+    for text in ("text <|endoftext|> of", "some   <|endoftext|>  words<|endoftext|>", "some   text < |endoftext|>"):
+        ids = np.frombuffer(tokenizer.encode(text), "<u4").tolist()
+        assert ids == made.encode(text, add_special_tokens=False).ids and ids.count(0) == text.count("<|endoftext|>")
+
+
 def test_packing_places_every_id_once(docs):
     got = packing.pack_documents(docs, length=64, keep_ids=True, group_size=100).toPandas()
     assert (got["length"] == got["ids"].map(len) // 4).all() and (got["ids_crc32"] == got["ids"].map(zlib.crc32)).all()
