@@ -47,6 +47,12 @@ def tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
 
 
+def plain_word(token: Column | str) -> Column:
+    """A token in lower case without the outer characters that are neither
+    letters, marks nor numbers; empty if nothing is left."""
+    return F.lower(F.regexp_replace(_col(token), r"\A[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+\z", ""))
+
+
 def quote_literal(delimiter: str) -> str:
     """Regular expression matching ``delimiter`` literally."""
     if not delimiter:

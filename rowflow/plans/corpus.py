@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowflow.functions.render import count_line, with_prefix
-from rowflow.functions.text import WHITESPACE_CLASS, first_char, is_alnum, split_literal, strip_line_marks, tokens
+from rowflow.functions.text import WHITESPACE_CLASS, first_char, is_alnum, plain_word, split_literal, strip_line_marks, tokens
 from rowflow.operators import aggregate, ranking, sketches
 from rowflow.operators.rows import drop_empty, drop_space_only, wrap_record
 from rowflow.operators.udfs import user_generator
 from rowflow.session import fresh_dir
 from rowflow.sources.schemas import TEXT_LINES
-from rowflow.sources.tables import read_table, spread_small_input, table_path
-from rowflow.sources.text import read_text, write_text, write_text_per_key
+from rowflow.sources.tables import read_table, saved, spread_small_input, table_path
+from rowflow.sources.text import read_text, read_text_per_file, write_text, write_text_per_key
 
 # ---------------------------------------------------------------------------
 # building blocks
@@ -55,17 +55,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(read_table(spark, tables_dir, "text_lines"))
 
 
-def _parse_count_lines(df: DataFrame) -> DataFrame:
-    """Read ``word: n`` lines back into ``word, n, line``. The count follows
-    the last ``": "``, and words hold no white space, so the split is exact."""
-    m = r"\A(.*): ([0-9]+)\z"
-    return df.select(
-        F.regexp_extract("value", m, 1).alias("word"),
-        F.regexp_extract("value", m, 2).cast("bigint").alias("n"),
-        F.col("value").alias("line"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # word counts
 
@@ -74,15 +63,20 @@ def word_count_job(spark: SparkSession, lines_path: str, output_dir: str) -> Dat
     """Count every token of the corpus at ``lines_path`` and write one
     ``word: n`` line per distinct word to the text folder ``output_dir``.
 
-    Returns the written result read back as ``word, n, line``.
+    Returns the counts with their lines: ``word, n, line``.
     """
     lines = spread_small_input(spark.read.schema(TEXT_LINES).parquet(lines_path))
     return _written_counts(count_words(corpus_tokens(lines).select("word")), output_dir)
 
 
 def _written_counts(counts: DataFrame, output_dir: str) -> DataFrame:
-    write_text(counts.select(count_line(F.col("word"), F.col("n")).alias("line")), output_dir)
-    return _parse_count_lines(read_text(counts.sparkSession, output_dir))
+    """Write the lines and return the table they came from. Readers of text files
+    drop a U+FEFF at the start of a file, so words that begin with one would not
+    come back whole from the lines."""
+    spark = counts.sparkSession
+    table = saved(counts.withColumn("line", count_line(F.col("word"), F.col("n"))), fresh_dir(spark, "word_counts"))
+    write_text(table.select("line"), output_dir)
+    return table
 
 
 def word_count_files(spark: SparkSession, text_paths: str | list[str], output_dir: str) -> DataFrame:
@@ -163,6 +157,47 @@ SELECT path, rank::INTEGER AS rank, word, n FROM (
 """
 
 
+def plain_words(lines: DataFrame) -> DataFrame:
+    """One row per word occurrence as ``plain_word`` reads it, next to the line's other columns."""
+    found = corpus_tokens(lines).drop("position").withColumn("word", plain_word("word"))
+    return found.where("word != ''")
+
+
+def file_keywords_job(spark: SparkSession, text_dir: str, output_dir: str, k: int = 10, *, keyed: bool = False) -> DataFrame:
+    """Write the ``k`` most characteristic words of every text file of a folder: ``path, rank, word, n, score``.
+
+    A word scores high in a file that uses it much (``n`` of all the file's
+    words) while few files have it: ``n / all words * ln(files / files with the
+    word)``, rounded to 9 decimals; ties go by word. ``path`` is the location of
+    the file, or with ``keyed`` the key under which ``write_text_per_key`` wrote
+    it. The counts per file are stored in ``output_dir/counts``, the result in
+    ``output_dir/keywords``.
+    """
+    words = plain_words(spread_small_input(read_text_per_file(spark, text_dir, keyed=keyed)))
+    counts = saved(aggregate.count_per_key(words, ["path", "word"]), f"{output_dir}/counts")
+    sizes = counts.groupBy("path").agg(F.sum("n").alias("size"))
+    shared = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = sizes.agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("n") / F.col("size") * F.ln(all_files / F.col("files")), 9)
+    scored = counts.join(sizes, "path").join(shared, "word").withColumn("score", score)
+    best = ranking.top_k_per_group(scored, "path", [F.col("score").desc(), F.col("word")], k)
+    return saved(best.select("path", F.col("rank").cast("int"), "word", "n", "score"), f"{output_dir}/keywords")
+
+
+FILE_KEYWORDS_SQL = _TOKENS_CTE + r"""
+, w AS (SELECT path, lower(regexp_replace(word, '^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$', '', 'g')) AS word FROM toks)
+, c AS (SELECT path, word, count(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY path, word)
+, s AS (
+  SELECT path, word, n, round(n / sum(n) OVER (PARTITION BY path)
+         * ln((SELECT count(DISTINCT path) FROM c) / count(*) OVER (PARTITION BY word)), 9) AS score
+  FROM c
+)
+SELECT path, rank::INTEGER AS rank, word, n, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM s
+) WHERE rank <= 10
+"""
+
+
 def composite_tokenize_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same tokenize-and-count step over corpus lines and conversation
     turns, each result labelled with its source."""
@@ -406,8 +441,7 @@ def text_file_roundtrip_job(spark: SparkSession, lines: DataFrame, output_dir: s
     trailing U+000D removed) and read the files back as ``path, line``."""
     prepared = lines.select("path", "line_no", strip_line_marks(F.col("value"), bom=False).alias("line"))
     write_text_per_key(prepared, output_dir, key="path", line="line", order="line_no")
-    back = spark.read.schema(T.StructType([T.StructField("line", T.StringType(), True)])).text(output_dir)
-    return back.select("path", "line")
+    return read_text_per_file(spark, output_dir, keyed=True).select("path", F.col("value").alias("line"))
 
 
 def text_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -354,14 +354,19 @@ def plant_changes_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 PLANT_CHANGES_DEDUPE_SQL = "SELECT DISTINCT * FROM plant_changes"
 
 
+def readable_changes(changes: DataFrame) -> DataFrame:
+    """Upserts and deletes, copies counted once, with ``op`` in lower case."""
+    c = drop_copies(changes).withColumn("op", F.lower(F.col("op")))
+    return c.where(F.col("op").isin("upsert", "delete"))
+
+
 def latest_changes(
     changes: DataFrame, *, until: dt.datetime | None = None, only_upserts: bool = False
 ) -> DataFrame:
     """The latest change per plant: greatest ``changed_at``, then greatest
     ``change_id``; copies count once and ``op`` is compared ignoring case
     (normalized to lower case). ``until`` keeps changes at or before it."""
-    c = drop_copies(changes).withColumn("op", F.lower(F.col("op")))
-    c = c.where(F.col("op").isin("upsert", "delete"))
+    c = readable_changes(changes)
     if until is not None:
         c = c.where(F.col("changed_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
     if only_upserts:

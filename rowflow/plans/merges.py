@@ -105,12 +105,17 @@ def read_zone_days(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def create_catalog(spark: SparkSession, table_dir: str, plants: DataFrame, buckets: int = 16) -> None:
-    """Start a catalog table from ``plants``; its rows carry no change yet."""
-    plants.select(
+    """Start a catalog table from ``plants``; its rows carry no change yet.
+
+    A start that stopped half-way is completed by the next one, and a catalog
+    that was started stays as it is.
+    """
+    rows = plants.select(
         "plant_id", *PLANT_FIELDS,
         F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
         F.lit(False).alias("deleted"), bucket_of(F.col("plant_id"), buckets).alias("bucket"),
-    ).write.partitionBy("bucket").parquet(f"{table_dir}/data")
+    )
+    merge_partitions(spark, table_dir, "start", "bucket", lambda current: rows)
 
 
 def merge_plant_changes(

@@ -24,8 +24,8 @@ from rowflow.operators import ranking
 from rowflow.operators.dedupe import keep_first
 from rowflow.operators.merge import one_file_per_partition
 from rowflow.session import checkpoint_root, fresh_dir
-from rowflow.sources.tables import read_table, spread_small_input
-from rowflow.sources.text import read_text, write_text
+from rowflow.sources.tables import read_table, saved, spread_small_input
+from rowflow.sources.text import read_text, read_text_per_file, write_text
 
 # The 18 fields of a ride line, in order, as named by the files' header.
 RIDE_FIELDS = [
@@ -73,6 +73,25 @@ def ride_cost_files(spark: SparkSession, csv_paths: str | list[str], output_dir:
     write_text(with_cost_field(read_text(spark, csv_paths)).select("cost_raw"), output_dir)
 
 
+def ride_cost_totals_job(spark: SparkSession, csv_dir: str, output_dir: str, *, keyed: bool = False) -> DataFrame:
+    """Write the cost field of every line of a folder of CSV files as text, and total it per file.
+
+    Returns ``file, lines, short, unreadable, total``: all lines of the file,
+    those with too few fields, those whose cost is no number, and the sum of the
+    others. ``file`` is the location of the file, or with ``keyed`` the key under
+    which ``write_text_per_key`` wrote it. The costs are stored once, as the
+    table ``output_dir/lines`` and as the text folder ``output_dir/costs``.
+    """
+    costs = with_cost_field(read_text_per_file(spark, csv_dir, "file", keyed=keyed))
+    pieces = F.regexp_count("value", F.lit(",")) + 1
+    costs = saved(costs.select("file", "cost_raw", "cost", (pieces <= COST_INDEX).alias("short")), f"{output_dir}/lines")
+    write_text(costs.select("cost_raw"), f"{output_dir}/costs")
+    return costs.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("short").alias("short"),
+        F.count_if(F.col("cost").isNull()).alias("unreadable"), F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total"),
+    )
+
+
 RIDE_COST_FIELD_SQL = r"""
 WITH l AS (SELECT line_id, string_split(regexp_replace(value, '\r$', ''), ',') AS f FROM ride_lines),
 c AS (SELECT line_id, CASE WHEN len(f) >= 17 THEN f[17] ELSE '0.0' END AS cost_raw FROM l)

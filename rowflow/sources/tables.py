@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return that table, so that
+    what reads it several times does not compute ``df`` again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has
     task slots (one large file or row group, for instance) round-robin over

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
-
 # Byte-order mark written at the start of every file by ``write_text_per_key``.
 BOM = "﻿"
 
@@ -23,6 +21,21 @@ def read_text(spark: SparkSession, paths: str | list[str], column: str = "value"
     return spark.read.schema(schema).text(paths)
 
 
+def read_text_per_file(spark: SparkSession, folder: str, name: str = "path", *, keyed: bool = False) -> DataFrame:
+    """Read a folder of text files as ``name, value``: every line with the file it came from.
+
+    A line ends at ``\\n`` alone, so that a ``\\r`` inside or at the end of it
+    stays. ``name`` is the location of the file, or with ``keyed`` the key under
+    which ``write_text_per_key`` wrote it, always as text. A UTF-8 byte-order
+    mark at the start of a file is dropped.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if keyed:
+        return reader.schema(f"value string, `{name}` string").text(folder).select(name, "value")
+    lines = reader.option("recursiveFileLookup", "true").schema("value string").text(folder)
+    return lines.select(F.col("_metadata.file_path").alias(name), "value")
+
+
 def write_text(df: DataFrame, path: str, column: str | None = None, *, overwrite: bool = False) -> None:
     """Write one string column as a text folder, one line per row.
 

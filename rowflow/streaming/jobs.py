@@ -23,6 +23,7 @@ from rowflow.plans import rides as rides_sql
 from rowflow.plans.corpus import corpus_lines, corpus_tokens
 from rowflow.plans.merges import create_catalog, merge_plant_changes, read_catalog
 from rowflow.plans.rides import RIDE_FIELDS, first_copies, is_skipped_line, parse_ride_lines
+from rowflow.session import path_exists
 from rowflow.sources import schemas
 from rowflow.streaming.sinks import batch_name, read_upserted, upsert_sink
 
@@ -115,8 +116,8 @@ def start_ride_dedupe(
 
     Each micro-batch keeps the earliest copy per (file, line_no, value) among
     its own lines (ties by line_id), drops lines already emitted, and writes
-    the rest to ``output_dir/batch_id=<id>`` (a replay overwrites its own
-    folder). Lines must stream in arrival order. With
+    the rest to ``output_dir/batch_id=<stream>-<id>`` (a replay overwrites its own
+    folder, and streams that share an output folder keep apart). Lines must stream in arrival order. With
     ``redelivery_window_days`` the check against emitted lines only reads
     those that arrived within that many days before the batch (row groups
     outside it are skipped by their statistics).
@@ -125,16 +126,16 @@ def start_ride_dedupe(
     key = ["file", "line_no", "value"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, name = batch.sparkSession, batch_name(batch, batch_id)
         firsts = first_copies(batch)
         emitted = read_if_exists(s, output_dir)
         if emitted is not None:
-            emitted = emitted.where(F.col("batch_id") != batch_id)
+            emitted = emitted.where(F.col("batch_id").cast("string") != name)
             if redelivery_window_days is not None:
                 start = firsts.agg(F.min("arrived_at")).scalar()
                 emitted = emitted.where(F.col("arrived_at") >= start - F.expr(f"INTERVAL {int(redelivery_window_days)} DAYS"))
             firsts = firsts.join(emitted.select(*key), key, "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        firsts.write.mode("overwrite").parquet(f"{output_dir}/batch_id={name}")
 
     writer = lines.writeStream.foreachBatch(write)
     return _start(spark, writer, checkpoint_dir, trigger)
@@ -315,7 +316,8 @@ def start_plant_catalog_upsert(
     any order: each micro-batch is merged by change version, so an older
     change arriving late never overwrites a newer one. The table is started
     from ``plants`` on the first run."""
-    if read_if_exists(spark, f"{table_dir}/data") is None:
+    # A start that stopped half-way leaves a folder without this mark.
+    if not path_exists(spark, f"{table_dir}/data/_SUCCESS"):
         create_catalog(spark, table_dir, plants, buckets=buckets)
     changes = landed_stream(spark, source_dir, schemas.PLANT_CHANGES, max_files_per_trigger)
 
