@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,19 @@ def distinct_estimate(df: DataFrame, col: str, rsd: float = 0.01, name: str = "e
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
 
 
+def distinct_sketch(col: str) -> Column:
+    """Aggregate to a sketch of the distinct non-null values of a column, at most 32 kB.
+
+    Repeats never change it, and sketches can be stored and merged.
+    """
+    return F.hll_sketch_agg(col, 15)
+
+
+def merged_distinct(sketch: str) -> Column:
+    """Aggregate sketches to the number of distinct values in all of them, with a standard error of about 0.6 %."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("double")
+
+
 def frequent_items(
     df: DataFrame, col: str, k: int, max_items_tracked: int = 65536, item: str = "item", count: str = "n_est"
 ) -> DataFrame:

@@ -256,6 +256,37 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     return sketches.distinct_estimate(toks, "word", rsd, name="words")
 
 
+def vocabulary_summaries_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write one summary per file to a table: ``path, tokens, sketch``.
+
+    The sketch stands for the file's distinct words. Sketches of several files
+    merge into that of all of them, so totals of any group of files, also of
+    tables written at different times, need no second look at the text.
+    """
+    # A line without words keeps its file in the table.
+    words = corpus_lines(lines).select("path", F.explode_outer(tokens("line")).alias("word"))
+    counts = words.groupBy("path", "word").agg(F.count("word").alias("n"))
+    return saved(counts.groupBy("path").agg(F.sum("n").alias("tokens"), sketches.distinct_sketch("word").alias("sketch")), output_dir)
+
+
+def vocabulary_rollup(summaries: DataFrame) -> DataFrame:
+    """Distinct words (estimated) and tokens per file, folder and in all, from stored summaries.
+
+    Returns ``level, name, words, tokens``; a folder is named by the path before
+    its last ``/``, and the whole corpus by an empty text.
+    """
+    folder = F.regexp_extract("path", r"(?s)\A(.*)/", 1)
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in
+                       (("file", F.col("path")), ("folder", folder), ("corpus", F.lit("")))])
+    return summaries.select(F.inline(levels), "tokens", "sketch").groupBy("level", "name").agg(
+        sketches.merged_distinct("sketch").alias("words"), F.sum("tokens").alias("tokens")
+    )
+
+
+def corpus_vocabulary_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vocabulary_rollup(vocabulary_summaries_job(spark, _lines(spark, tables_dir), fresh_dir(spark, "vocabulary")))
+
+
 def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Estimated ``k`` most frequent tokens from a mergeable frequent-items
     sketch; count error at most about 3.5/65536 of all tokens."""

@@ -23,6 +23,7 @@ from rowflow.functions.times import seconds, seconds_between
 from rowflow.operators import ranking
 from rowflow.operators.dedupe import keep_first
 from rowflow.operators.merge import one_file_per_partition
+from rowflow.operators.sweeps import peak_overlap, with_rank
 from rowflow.session import checkpoint_root, fresh_dir
 from rowflow.sources.tables import read_table, saved, spread_small_input
 from rowflow.sources.text import read_text, read_text_per_file, write_text
@@ -628,3 +629,27 @@ RIDE_ZONE_SESSIONS_SQL = RIDES_CTE + """
 SELECT pickup_zone, min(pickup_at) AS session_start, max(pickup_at) AS session_end, count(*)::BIGINT AS rides
 FROM numbered GROUP BY pickup_zone, session
 """
+
+
+def ride_zone_peak_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most rides under way at the same moment per pickup zone and day, and when that first was."""
+    return peak_overlap(rides(spark, tables_dir).select("pickup_zone", "pickup_at", "dropoff_at"), ["pickup_zone"], "pickup_at", "dropoff_at")
+
+
+RIDE_ZONE_PEAK_OVERLAP_SQL = RIDES_CTE + """
+, r AS (SELECT pickup_zone AS zone, pickup_at AS a, dropoff_at AS b FROM rides WHERE dropoff_at > pickup_at),
+moments AS (SELECT DISTINCT zone, a::DATE AS day, a AS t FROM r UNION SELECT DISTINCT zone, a::DATE, a::DATE::TIMESTAMP FROM r),
+n AS (SELECT m.zone, m.day, m.t, count(r.a) AS n FROM moments m LEFT JOIN r ON r.zone = m.zone AND r.a <= m.t AND r.b > m.t GROUP BY ALL)
+SELECT zone AS pickup_zone, day, max(n)::BIGINT AS peak, arg_min(t, (-n, t)) AS peak_at FROM n GROUP BY zone, day
+"""
+
+
+def ride_cost_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ride with a cost and its rank among all of them, the dearest first."""
+    costs = saved(rides(spark, tables_dir).select("line_id", "total_cost"), fresh_dir(spark, "ride_costs"))
+    return with_rank(costs, "total_cost")
+
+
+RIDE_COST_RANK_SQL = RIDES_CTE + """
+SELECT line_id, total_cost, rank() OVER (ORDER BY total_cost DESC)::BIGINT AS rank FROM rides WHERE total_cost IS NOT NULL
+"""
