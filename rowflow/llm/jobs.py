@@ -13,9 +13,11 @@ from rowflow.llm import (
     neighbour_graph,
     packing,
     quality_rules,
+    source_divergence,
     substring_dedup,
     suffix_array_dedup,
     token_files,
+    whitening,
 )
 from rowflow.llm.sampling import held_out
 from rowflow.llm.storage import in_small_batches
@@ -89,3 +91,14 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbour_graph.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 main axes of all of them."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.audit_sources(_documents(spark, tables_dir))
