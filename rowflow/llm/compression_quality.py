@@ -79,19 +79,23 @@ def _dictionary(passages: list[bytes]) -> bytes:
 
 
 def train_compression_model(
-    docs: DataFrame, per_class: int = 1_000, calibration: int = 4_000, seed: int = 3
+    docs: DataFrame, labels: DataFrame, per_class: int = 1_000, calibration: int = 4_000, seed: int = 3
 ) -> CompressionModel | None:
-    """Fit on rows of ``doc_id, text, label`` (1 good, 0 bad); other rows are ignored.
+    """Fit on the texts of ``doc_id, text`` that ``doc_id, label`` calls good (1) or bad (0); other labels are ignored.
 
     ``per_class`` documents of each label give one passage each to the
     dictionaries; ``calibration`` others, scored whole on the executors, fix
-    the probabilities. None if one of the labels is missing.
+    the probabilities. Documents are drawn by id among the labels, so only
+    texts that were drawn leave the scan; those without text teach nothing.
+    None if one of the labels is missing.
     """
-    usable = docs.select("doc_id", "text", "label").dropna().filter("label in (0, 1) and text != ''")
+    texts = docs.select("doc_id", "text").filter("text != ''")
+    known = labels.select("doc_id", "label").dropna().filter("label in (0, 1)")
     side = F.xxhash64(F.lit(seed + 1), "doc_id") % 2 == 0
     start = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))).cast("int") + 1
+    drawn = sample_per_class(known.filter(side), "label", "doc_id", per_class, seed)
     passages = (
-        sample_per_class(usable.filter(side), "label", "doc_id", per_class, seed)
+        texts.join(F.broadcast(drawn), "doc_id")  # twice ``per_class`` ids
         .select("label", "doc_id", F.substring("text", start, F.lit(PASSAGE_CHARS)).alias("passage"))
         .collect()
     )
@@ -105,8 +109,8 @@ def train_compression_model(
     def differences(texts: pa.Array) -> pa.Array:
         return pa.array(model.differences(texts))
 
-    ordered = usable.filter(~side).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(calibration)
-    rows = ordered.select("label", differences("text").alias("x")).collect()
+    others = known.filter(~side).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(calibration)
+    rows = texts.join(F.broadcast(others), "doc_id").select("label", differences("text").alias("x")).collect()
     if len({r["label"] for r in rows}) < 2:
         return None
     slope, intercept = fit_logistic(np.array([r["x"] for r in rows]), np.array([float(r["label"]) for r in rows]))

@@ -49,7 +49,7 @@ def compression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learnt from the quality labels of documents that are not held out."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).filter(~held_out())
-    model = compression_quality.train_compression_model(docs.join(labels, "doc_id"))
+    model = compression_quality.train_compression_model(docs, labels)
     return compression_quality.score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -234,14 +234,14 @@ def test_classifiers_learn(spark):
     model = language_id.train_language_model(train)
     assert language_id.identify_language(test, model).filter("lang_pred != lang or score not between 0 and 1").count() == 0
     assert {r["lang_pred"] for r in language_id.identify_language(odd, model).collect()} == {"und"}
-    quality = compression_quality.train_compression_model(train)
+    quality = compression_quality.train_compression_model(train, train)
     assert compression_quality.score_quality(test, quality).filter("predicted != label").count() <= 3
     assert compression_quality.score_quality(odd, quality).filter("score between 0 and 1").count() == 3
     for wanted in (0, 1):  # long texts are told apart as clearly as short ones
         texts = [text for _, text, _, label in made if label == wanted]
         short, long = quality.differences(pa.array([" ".join(texts[:8]), " ".join(texts)]))
         assert 0.5 < long / short < 2
-    assert compression_quality.train_compression_model(train.filter("label = 1")) is None
+    assert compression_quality.train_compression_model(train, train.filter("label = 1")) is None
     assert language_id.identify_language(test, language_id.train_language_model(train.limit(0))).filter("lang_pred = 'und'").count() == 100
 
 
