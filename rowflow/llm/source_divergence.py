@@ -25,8 +25,8 @@ from rowflow.operators.ranking import top_k_per_group
 ONE = 1_000_000_000
 #: Added to the count of every kept term, so that a term a source lacks has a share too.
 PRIOR = 5
-#: A term is a run of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms. A term is a run of ASCII letters and of characters beyond ASCII.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 _MARK = "\0"
 _TERMS_PER_BLOCK = 4_096
@@ -42,7 +42,8 @@ def document_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFra
     vectorizer.
     """
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    named = F.transform(F.regexp_extract_all(lowered, F.lit(TERM), 0), lambda term: F.concat("lang", F.lit(_MARK), term))
+    terms = F.array_remove(F.split(lowered, BETWEEN, -1), "")
+    named = F.transform(terms, lambda term: F.concat("lang", F.lit(_MARK), term))
     words = docs.select("lang", "source", named.alias("words"))
     model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(words)
     names = [word.rpartition(_MARK) for word in model.vocabulary]
