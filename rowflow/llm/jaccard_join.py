@@ -37,6 +37,8 @@ from rowflow.llm.word_hashes import hashed_runs, hashed_words
 #: Similarity as a fraction, so that no rounding decides about a link.
 SIMILARITY = (3, 4)
 _BUFFERED = 250_000
+#: How many shingles meet in one group, on average. A group holds several copies of them for a moment.
+_GROUPED = 1_000_000
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
@@ -80,14 +82,13 @@ def _unpacked(table: pa.Table, **values: type) -> tuple[np.ndarray, ...]:
     return np.repeat(ids, counts), np.repeat(sizes, counts), *found
 
 
-def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int]) -> DataFrame:
+def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int], parts: int) -> DataFrame:
     """The distinct sets with enough shared shingles for a link: ``set_id, n, shared``.
 
     ``shared`` has the shingles that other sets hold too, and how many sets
-    hold each. Shingles meet by ranges of their hashes and return to their set
-    by ranges of its id. Both ways they travel packed, many sets to a row.
+    hold each. Shingles meet in ``parts`` groups by their hashes and return to
+    their set in as many groups by its id. Both ways they travel packed, many sets to a row.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     over, under = similarity
     columns = "part long, ids binary, sizes binary, counts binary, shingles binary"
 
@@ -213,7 +214,9 @@ def _linked_sets(shared: DataFrame, similarity: tuple[int, int], block: int) ->
     sizes = cells.groupBy("component").agg(F.count("*").alias("cell_size"))
     cells = stored(cells.join(sizes, "component").toDF("cell", "set_id", "cell_size"), "cells")
     blocks = F.ceil(F.col("cell_size") / block)
-    small = max(1, cells.filter(blocks == 1).count() // block)
+    # Small cells share blocks, which hold few sets or few long ones.
+    shingles = able.agg(F.sum(F.size("shared"))).first()[0] or 0
+    small = max(1, cells.filter(blocks == 1).count() // block, shingles // _GROUPED)
     home = F.when(blocks == 1, F.pmod(F.xxhash64("cell"), F.lit(small))).otherwise(F.xxhash64("cell", F.pmod(F.xxhash64("set_id"), blocks)))
     everywhere = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda i: F.xxhash64("cell", i))
     bridge = (blocks > 1) & (F.pmod(F.xxhash64("set_id", F.lit(1)), F.greatest(F.col("cell_size") / 64, F.lit(1)).cast("long")) == 0)
@@ -259,7 +262,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: tuple[int, i
     """
     docs = docs.select("doc_id", "text")
     measured = stored(_documents(docs, words), "shingle-counts")
-    linked = _linked_sets(_shared_shingles(docs, words, similarity), similarity, block)
+    parts = (measured.agg(F.sum("n_shingles")).first()[0] or 0) // _GROUPED + 1
+    linked = _linked_sets(_shared_shingles(docs, words, similarity, parts), similarity, block)
     named = measured.join(linked.toDF("set_id", "linked"), "set_id", "left").withColumn("group", F.coalesce("linked", "set_id"))
     named = stored(named.select("doc_id", "n_shingles", "group"), "grouped-documents")
     first = named.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
