@@ -17,6 +17,7 @@ from rowflow.functions.render import count_line, with_prefix
 from rowflow.functions.text import WHITESPACE_CLASS, first_char, is_alnum, plain_word, split_literal, strip_line_marks, tokens
 from rowflow.operators import aggregate, ranking, sketches
 from rowflow.operators.rows import drop_empty, drop_space_only, wrap_record
+from rowflow.operators.similar import frequent_neighbours
 from rowflow.operators.udfs import user_generator
 from rowflow.session import fresh_dir
 from rowflow.sources.schemas import TEXT_LINES
@@ -198,6 +199,12 @@ SELECT path, rank::INTEGER AS rank, word, n, score FROM (
 """
 
 
+def corpus_spelling_suggestions(spark: SparkSession, tables_dir: str, ratio: int = 100) -> DataFrame:
+    """Rare words of the corpus with the far more frequent word they may be a misspelling of."""
+    words = plain_words(_lines(spark, tables_dir).select("value")).select("word")
+    return frequent_neighbours(saved(count_words(words), fresh_dir(spark, "plain_words")), ratio)
+
+
 def composite_tokenize_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same tokenize-and-count step over corpus lines and conversation
     turns, each result labelled with its source."""

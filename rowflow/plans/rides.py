@@ -593,30 +593,34 @@ FROM sums
 """
 
 
-def _joined_sessions(runs: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
-    """Join runs ``session_start, session_end, rides`` of the same ``keys`` that follow each other within the gap."""
+def joined_sessions(runs: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join runs ``session_start, session_end, rides`` of the same ``keys`` that overlap or follow each other within the gap."""
     order = Window.partitionBy(*keys).orderBy("session_start")
-    pause = F.col("session_start") - F.lag("session_end").over(order)
+    pause = F.col("session_start") - F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(pause < seconds(gap_seconds), 0).otherwise(1)
-    numbered = runs.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+    numbered = runs.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(*keys, "_session").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("rides").alias("rides")
     ).drop("_session")
 
 
+def daily_sessions(rides_df: DataFrame, gap_seconds: int) -> DataFrame:
+    """Runs of rides within each day: ``pickup_zone, day, session_start, session_end, rides``."""
+    picked = rides_df.groupBy("pickup_zone", "pickup_at").agg(F.count(F.lit(1)).alias("rides"))
+    single = picked.select(
+        "pickup_zone", F.to_date("pickup_at").alias("day"), F.col("pickup_at").alias("session_start"),
+        F.col("pickup_at").alias("session_end"), "rides",
+    )
+    return joined_sessions(single, ["pickup_zone", "day"], gap_seconds)
+
+
 def ride_zone_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1_800) -> DataFrame:
     """Runs of rides per pickup zone whose pickups follow each other in less than ``gap_seconds``.
 
     Runs are found within each day first. Only these are then joined across
     midnight, so no task sorts all rides of a busy zone.
     """
-    picked = rides(spark, tables_dir).groupBy("pickup_zone", "pickup_at").agg(F.count(F.lit(1)).alias("rides"))
-    single = picked.select(
-        "pickup_zone", F.to_date("pickup_at").alias("day"), F.col("pickup_at").alias("session_start"),
-        F.col("pickup_at").alias("session_end"), "rides",
-    )
-    daily = _joined_sessions(single, ["pickup_zone", "day"], gap_seconds)
-    return _joined_sessions(daily.drop("day"), ["pickup_zone"], gap_seconds)
+    return joined_sessions(daily_sessions(rides(spark, tables_dir), gap_seconds).drop("day"), ["pickup_zone"], gap_seconds)
 
 
 RIDE_ZONE_SESSIONS_SQL = RIDES_CTE + """

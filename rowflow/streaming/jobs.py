@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rowflow.operators.merge import read_if_exists
+from rowflow.operators.merge import merge_partitions, read_if_exists, touched_partitions
 from rowflow.plans import corpus as corpus_sql
 from rowflow.plans import rides as rides_sql
 from rowflow.plans.corpus import corpus_lines, corpus_tokens
 from rowflow.plans.merges import create_catalog, merge_plant_changes, read_catalog
-from rowflow.plans.rides import RIDE_FIELDS, first_copies, is_skipped_line, parse_ride_lines
+from rowflow.plans.rides import RIDE_FIELDS, daily_sessions, first_copies, is_skipped_line, joined_sessions, parse_ride_lines
 from rowflow.session import path_exists
 from rowflow.sources import schemas
 from rowflow.streaming.sinks import batch_name, read_upserted, upsert_sink
@@ -232,6 +232,49 @@ def read_ride_zone_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
                      "pickup_zone int, hour timestamp_ntz, rides bigint, revenue decimal(18,2)")
 
 
+def start_ride_zone_sessions(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+    *, gap_seconds: int = 1_800, redelivery_window: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Runs of rides per pickup zone whose pickups follow each other in less than ``gap_seconds``, late rides included.
+
+    The table at ``table_dir`` holds the runs of every zone and day, few and
+    short rows however many rides there are. Each micro-batch adds its rides as
+    runs of their own and joins them with those of the same days, so a late
+    ride can lengthen a run or close the gap between two, which one row then
+    replaces. Runs that meet at midnight are joined when the table is read.
+    Re-delivered copies are dropped as in ``start_ride_zone_hourly``.
+    """
+    lines = landed_stream(spark, source_dir, schemas.RIDE_LINES, max_files_per_trigger)
+    able = lines.where("regexp_count(value, ',') = 17 AND NOT startswith(value, 'vendor_id')")
+    landed = parse_ride_lines(_once(able, ["file", "line_no", "value"], "arrived_at", redelivery_window)).where("kind = 'valid'")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for its months, then for its rides
+        try:
+            new = daily_sessions(batch, gap_seconds).withColumn("month", F.trunc("day", "month"))
+
+            def compute(current: DataFrame | None) -> DataFrame:
+                old = touched_partitions(current, new, "month")
+                runs = new if old is None else new.unionByName(old.select(*[F.col(c).cast(t) for c, t in new.dtypes]))
+                return joined_sessions(runs, ["pickup_zone", "day", "month"], gap_seconds)
+
+            if not batch.isEmpty():
+                merge_partitions(batch.sparkSession, table_dir, batch_name(batch, batch_id), "month", compute)
+        finally:
+            batch.unpersist()
+
+    return _start(spark, landed.select("pickup_zone", "pickup_at").writeStream.foreachBatch(write), checkpoint_dir, trigger, state_partitions)
+
+
+def read_ride_zone_sessions(spark: SparkSession, table_dir: str, gap_seconds: int = 1_800) -> DataFrame:
+    """The sessions of all rides that landed so far; give the ``gap_seconds`` that the stream was started with."""
+    runs = read_upserted(spark, table_dir, ["pickup_zone", "session_start", "session_end", "rides"])
+    runs = _or_empty(spark, runs, "pickup_zone int, session_start timestamp_ntz, session_end timestamp_ntz, rides bigint")
+    return joined_sessions(runs, ["pickup_zone"], gap_seconds)
+
+
 # ---------------------------------------------------------------------------
 # garden
 
