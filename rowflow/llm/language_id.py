@@ -23,31 +23,34 @@ GRAM_BITS = 14
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 _PIECE = 1 << 20
+#: Texts are scored in blocks of at most so many bytes. A longer one would hold nearly every hashed n-gram, whatever its language.
+_BLOCK = 1 << 14
 
 _LETTER = np.full(256, 32, np.uint8)
 _LETTER[128:] = np.arange(128, 256)
 _LETTER[97:123] = np.arange(97, 123)
 
 
-def gram_presence(texts: pa.Array) -> np.ndarray:
-    """For each text, which hashed n-grams it contains (a row of 0 and 1).
-
-    ASCII characters other than letters count as spaces. Long texts are read
-    in overlapping pieces, so memory does not grow with their length.
-    """
-    present = np.zeros((len(texts), 1 << GRAM_BITS), np.uint8)
-    for row, text in enumerate(pc.utf8_lower(texts)):
-        data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and len(text.as_buffer()) else np.empty(0, np.uint8)
-        for start in range(0, len(data), _PIECE):
-            letters = _LETTER[data[start : start + _PIECE + LONGEST_GRAM - 1]].astype(np.uint32)
-            grams = np.zeros(len(letters), np.uint32)
-            for n in range(1, min(LONGEST_GRAM, len(letters)) + 1):
-                grams = (grams[: len(letters) - n + 1] << np.uint32(8)) | letters[n - 1 :]
+def gram_presence(letters: list[np.ndarray]) -> np.ndarray:
+    """For each text of ``letter_codes``, which hashed n-grams it contains (a row of 0 and 1)."""
+    present = np.zeros((len(letters), 1 << GRAM_BITS), np.uint8)
+    for row, codes in enumerate(letters):
+        for start in range(0, len(codes), _PIECE):
+            part = codes[start : start + _PIECE + LONGEST_GRAM - 1].astype(np.uint32)
+            grams = np.zeros(len(part), np.uint32)
+            for n in range(1, min(LONGEST_GRAM, len(part)) + 1):
+                grams = (grams[: len(part) - n + 1] << np.uint32(8)) | part[n - 1 :]
                 hashed = (grams + np.uint32(n)) * np.uint32(2654435761)
                 present[row, hashed >> np.uint32(32 - GRAM_BITS)] = 1
     return present
 
 
+def letter_codes(texts: pa.Array) -> list[np.ndarray]:
+    """The bytes of each lower-cased text (none for null), with ASCII characters other than letters as spaces."""
+    lowered = (text.as_buffer() if text.is_valid else None for text in pc.utf8_lower(texts))
+    return [_LETTER[np.frombuffer(data, np.uint8)] if data is not None and data.size else np.empty(0, np.uint8) for data in lowered]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights[gram, language]``: the ridge coefficients of all landmarks, multiplied out over their grams."""
@@ -56,10 +59,19 @@ class LanguageModel:
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """One-against-rest scores, about 1 for the language of a text and 0 for the others."""
-        present = gram_presence(texts).astype(np.float32)
-        norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-        return np.clip((present @ self.weights / norms + 1) / 2, 0, 1)
+        """One-against-rest scores, about 1 for the language of a text and 0 for the others.
+
+        A long text gets the mean of its blocks, which are equally long.
+        """
+        letters = letter_codes(texts)
+        counts = np.array([max(1, -(-len(codes) // _BLOCK)) for codes in letters], np.int64)
+        blocks = [block for codes, count in zip(letters, counts) for block in np.array_split(codes, count)]
+        found = np.empty((len(blocks), len(self.languages)))
+        for start in range(0, len(blocks), 256):
+            present = gram_presence(blocks[start : start + 256]).astype(np.float32)
+            norms = np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+            found[start : start + 256] = np.clip((present @ self.weights / norms + 1) / 2, 0, 1)
+        return np.add.reduceat(found, np.cumsum(counts) - counts) / counts[:, None]
 
 
 def fit_kernel_ridge(grams: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
@@ -91,7 +103,7 @@ def train_language_model(docs: DataFrame, per_language: int = 400, landmarks: in
 
     @F.arrow_udf("binary")
     def packed_grams(texts: pa.Array) -> pa.Array:
-        return pa.array([bits.tobytes() for bits in np.packbits(gram_presence(texts), axis=1)], pa.binary())
+        return pa.array([bits.tobytes() for bits in np.packbits(gram_presence(letter_codes(texts)), axis=1)], pa.binary())
 
     rows = sample.select("lang", packed_grams("text").alias("grams"), F.xxhash64("doc_id").alias("at")).collect()
     rows.sort(key=lambda r: (r["at"], r["lang"]))
@@ -103,7 +115,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Add ``lang_pred`` and its ``score`` (0 to 1) to every row, replacing columns of those names.
 
     A text that is null or has no letter gets ``und`` and 0, as does every
-    text if the model knows no language.
+    text if the model knows no language. Very long texts are scored whole, block
+    by block.
     """
 
     @F.arrow_udf("struct<lang:string,score:double>")
