@@ -3,12 +3,13 @@
 A source whose target exceeds its size is first taken whole as often as it
 fits. What is missing is drawn without replacement: every document gets random
 odds, divided by the odds of its inclusion probability, and the documents with
-the lowest ratios are taken until the target is met.
+the lowest ratios are taken until the target is met. Long documents are likelier
+to be drawn than short ones of the same source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
 
@@ -18,6 +19,21 @@ from rowflow.llm.storage import stored
 WEIGHTS = (3, 1, 2)
 
 
+def _pull(typical: int) -> Column:
+    """How strongly its length speaks for a document: 0 for an empty one, a half at ``typical`` words, 1 at most."""
+    return F.col("size") / (F.col("size") + F.lit(float(typical)))
+
+
+def inclusion_probability() -> Column:
+    """The chance that a document is drawn, from ``part`` and ``pull`` of its own and ``usual_pull`` of its source.
+
+    Weighted by size, the chances of a source average ``part``, so the words
+    drawn meet the target. None is below ``part ** 2`` or above
+    ``1 - (1 - part) ** 2``, so all are true probabilities.
+    """
+    return F.col("part") * (1 + (1 - F.col("part")) * (F.col("pull") - F.col("usual_pull")))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """One row per source: ``source, source_size, target``.
 
@@ -57,6 +73,7 @@ def mix_sources(
     most: float = 2.0,
     seed: int = 17,
     bins: int = 2048,
+    typical: int = 300,
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
@@ -64,7 +81,8 @@ def mix_sources(
     source_size, target, copies, taken``, a row per input row. Sizes are word
     counts (0 for a null text); a null source is a source of its own. Random
     numbers are hashes of the id, so reruns agree; repeated rows share theirs
-    and are told apart by their order only.
+    and are told apart by their order only. ``typical`` is the length in words
+    around which a document's chance to be drawn rises with its size.
 
     No source is sorted as a whole: the sizes are summed in ``bins`` steps of
     the ranking, and only the documents of the step in which a source meets
@@ -76,9 +94,13 @@ def mix_sources(
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)).alias("chance"),
     )
-    sizes = stored(sizes, "document-sizes")
+    sizes = stored(sizes.withColumn("pull", _pull(typical)), "document-sizes")
+    pulled = F.sum(F.round(F.col("size") * F.col("pull") * 1000).cast("long"))  # whole numbers, so that reruns agree
+    pulls = sizes.groupBy(F.col("source").alias("_of")).agg((pulled / 1000 / F.greatest(F.sum("size"), F.lit(1))).alias("usual_pull"))
     targets = (
         source_targets(sizes, weights, share, most)
+        .join(pulls, F.col("source").eqNullSafe(F.col("_of")))
+        .drop("_of")
         .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)))
         .withColumn("whole", F.floor("ratio"))
         .withColumn("part", F.col("ratio") - F.col("whole"))
@@ -87,7 +109,8 @@ def mix_sources(
     )
     targets = stored(targets, "source-targets")
     odds = F.col("chance") / (1 - F.col("chance"))
-    rank = F.when(F.col("part") > 0, odds * (1 - F.col("part")) / F.col("part"))
+    drawn = inclusion_probability()
+    rank = F.when(F.col("part") > 0, odds * (1 - drawn) / drawn)
     ranked = (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .drop("_source")
