@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+#: What ends or divides sentences in any script: Unicode's "other punctuation" without quotes and signs such as % or /.
+SENTENCE_MARK = r"[\p{Po}&&[^\"'#%&*/@\\]]"
 
 #: Phrases of licence notes, cookie banners and site furniture.
 BOILERPLATE = (
@@ -77,13 +79,13 @@ def line_passes(line: Column) -> Column:
     It fails if it is a list of links (many ``|``), if symbols make up a large
     part of it, if it is all capitals with words ending in exclamation marks,
     or if it holds a boilerplate phrase. Lines of six words and more must also
-    contain some sentence punctuation.
+    contain some sentence punctuation, of whatever script.
     """
     words = F.regexp_count(line, F.lit(WORD))
     navigation = F.regexp_count(line, F.lit(r"\|")) * 4 >= F.greatest(words, F.lit(8))
     symbols = F.regexp_count(line, F.lit(SYMBOL)) * 5 > words
     shouting = (F.upper(line) == line) & (F.regexp_count(line, F.lit("!!")) * 3 > words)
-    unpunctuated = (words >= 6) & ~line.rlike(r"[.!?;:,…。]")
+    unpunctuated = (words >= 6) & ~line.rlike(SENTENCE_MARK)
     return ~(navigation | symbols | shouting | unpunctuated | line.rlike(BOILERPLATE))
 
 
