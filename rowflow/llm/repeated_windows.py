@@ -25,6 +25,8 @@ from rowflow.llm.storage import stored
 from rowflow.llm.word_hashes import mixed, powers
 
 _PIECE = 1 << 18
+#: How many units of text, about, one shard compares. Some 100 bytes of memory go to each.
+_UNITS_PER_SHARD = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,9 @@ def repeated_stretches(
     met = stored(met.filter("again or fetched").select("anchor", "doc_id", "row_key", "position", "again", "fetched"), "anchors")
 
     wanted = met.filter("fetched").groupBy("row_key", "doc_id").agg(F.collect_list(F.struct("position", "anchor", "again")).alias("places"))
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 16
+    # More contexts make more shards, not larger ones; few still give every task some.
+    parts, units = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), met.filter("fetched").count() * (passages.reach + passages.window)
+    shards = max(parts * 4, units // _UNITS_PER_SHARD)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -76,8 +76,8 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray, rank: np.ndarray) ->
     return np.array(shared)[order]
 
 
-def repeated_strings(table: pa.Table, threshold: int) -> pa.Table:
-    """The stretches of contexts whose strings of ``threshold`` bytes occur at another place."""
+def repeated_strings(table: pa.Table, threshold: int, earlier_only: bool = False) -> pa.Table:
+    """The stretches of contexts whose strings of ``threshold`` bytes occur at another place (``earlier_only``: in a document with a smaller id)."""
     units = table.column("units").to_pylist()
     sizes = np.array([len(u) for u in units])
     ends = np.cumsum(sizes + 1) - 1
@@ -94,13 +94,17 @@ def repeated_strings(table: pa.Table, threshold: int) -> pa.Table:
     starts = np.flatnonzero(inside[order] + threshold <= sizes[owner[order]])
     at, string = order[starts], string[starts]
     key, place = row_key[owner[at]], start[owner[at]] + inside[at]
-    # A string is repeated if two different places have it; contexts of one text may overlap.
     first = np.flatnonzero(np.diff(string, prepend=-1))
     group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(string))))
-    other = (key != key[first][group]) | (place != place[first][group])
-    repeated = np.bincount(group, other | again[owner[at]], len(first)) > 0
+    if earlier_only:
+        doc_id = table.column("doc_id").to_numpy()[owner[at]]
+        repeated = doc_id > (np.minimum.reduceat(doc_id, first)[group] if len(first) else doc_id)
+    else:
+        # A string is repeated if two different places have it; contexts of one text may overlap.
+        other = (key != key[first][group]) | (place != place[first][group])
+        repeated = (np.bincount(group, other | again[owner[at]], len(first)) > 0)[group]
     covered = np.zeros(len(symbols) + 1, np.int8)
-    covered[at[repeated[group]]] = 1
+    covered[at[repeated]] = 1
     edges = np.diff(covered, prepend=0)
     begin, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
     context = owner[begin]
@@ -109,14 +113,16 @@ def repeated_strings(table: pa.Table, threshold: int) -> pa.Table:
     )
 
 
-def remove_repeated_strings(docs: DataFrame, threshold: int = 200) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, threshold: int = 200, earlier_only: bool = False) -> DataFrame:
     """Remove every byte of ``doc_id, text`` that a repeated string of ``threshold`` bytes covers.
 
     A string is repeated if it starts anywhere else as well, in the same text
-    or another; the input decides, not what is left of it. Adds ``n_bytes,
+    or another; the input decides, not what is left of it. With
+    ``earlier_only`` it must start in a document with a smaller id, so the first
+    document that has a string keeps it (a null id counts as the largest). Adds ``n_bytes,
     n_removed, n_spans, kept`` to every row, replacing columns of those names.
     ``kept`` has the remaining UTF-8 bytes (null texts count as empty). Equal
-    rows remove each other's text.
+    rows remove each other's text, unless ``earlier_only`` is set.
     """
 
     def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +130,7 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 200) -> DataFrame:
         return data.astype(np.uint64), starts
 
     passages = Passages(units, threshold, anchor=max(1, threshold // 4), kind=np.uint8)
-    stretches = repeated_stretches(docs, passages, lambda table: repeated_strings(table, threshold), earlier_only=False)
+    stretches = repeated_stretches(docs, passages, lambda table: repeated_strings(table, threshold, earlier_only), earlier_only)
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def remove(texts: pa.Array, stretches: pa.Array) -> pa.Array:

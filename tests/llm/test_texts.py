@@ -107,6 +107,24 @@ def test_repeated_strings_are_removed(docs, rows):
     assert remove_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_first_document_keeps_repeated_strings(docs, rows):
+    last = (1 << 63) - 1
+    data = [(last if i is None else i, (text or "").encode()) for i, text, *_ in rows]
+    first: dict = {}
+    for i, d in data:
+        for k in range(len(d) - 199):
+            first[d[k : k + 200]] = min(first.get(d[k : k + 200], last), i)
+    wanted = []
+    for i, d in data:
+        gone = bytearray(len(d))
+        for k in range(len(d) - 199):
+            if first[d[k : k + 200]] < i:
+                gone[k : k + 200] = b"\1" * 200
+        wanted.append((i, bytes(b for b, g in zip(d, gone) if not g)))
+    got = remove_repeated_strings(docs, earlier_only=True).select(F.coalesce("doc_id", F.lit(last)), "kept").collect()
+    assert Counter((i, bytes(kept)) for i, kept in got) == Counter(wanted) and any(len(d) > len(k) for (_, d), (_, k) in zip(data, wanted))
+
+
 def test_suffix_array_and_automaton():
     symbols = np.append(np.random.default_rng(2).integers(0, 2, 300), 9)
     order, rank = suffix_array(symbols)
@@ -133,6 +151,8 @@ def test_line_rules(docs, rows):
     extra = docs.sparkSession.createDataFrame([(1000, prose, "s", 1), (1001, menu, "s", 1), (1002, good, "s", 1)], SCHEMA)
     got = {r["doc_id"]: r for r in quality_rules.clean_lines(docs.unionByName(extra)).collect()}
     assert (got[1000]["kept"], got[1001]["kept"], got[1002]["kept"]) == (True, False, False)
+    hindi = docs.sparkSession.createDataFrame([(1, "यह एक लंबा वाक्य है जो यहाँ समाप्त होता है।"), (2, "यह एक लंबा वाक्य है जो यहाँ समाप्त होता है")], "doc_id int, line string")
+    assert [r[0] for r in hindi.orderBy("doc_id").select(quality_rules.line_passes(F.col("line"))).collect()] == [True, False]
     assert got[1000]["cleaned"] == prose and got[1001]["cleaned"] == "" and not got[1001]["base_failed"]
     for i, text, *_ in rows:
         w = words_of(text)
@@ -142,6 +162,8 @@ def test_line_rules(docs, rows):
         r = got[i]
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(w), sum(map(len, w)), len(covered)) or i is None
         assert r["n_dup_lines"] == len(lines) - len(set(lines)) or i is None
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text or "")) or i is None
+        assert r["base_failed"] == (len(w) < 50 or 100 * len(covered) > 50 * len(w)) or i is None
 
 
 def test_mix_meets_targets(spark, docs):
@@ -165,6 +187,22 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mix_sources(docs).count() == docs.count() and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_are_drawn_by_their_odds(spark):
+    lengths = [20, 100, 400, 1500]
+    many = spark.range(24000).select(
+        F.col("id").alias("doc_id"),
+        F.repeat(F.lit("a "), F.element_at(F.array(*map(F.lit, lengths)), (F.col("id") % 4 + 1).cast("int"))).alias("text"),
+        F.lit("s").alias("source"),
+    )
+    drawn = mixing.mix_sources(many, share=0.4).groupBy("size").agg(F.avg("copies").alias("drawn")).collect()
+    shares = {r["size"]: r["drawn"] for r in drawn}
+    pulls = {n: n / (n + 300) for n in lengths}
+    usual = sum(n * pulls[n] for n in lengths) / sum(lengths)
+    for n in lengths:
+        assert shares[n] == pytest.approx(0.4 * (1 + 0.6 * (pulls[n] - usual)), abs=0.03)
+    assert shares[20] + 0.1 < shares[1500]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_ids_equal_those_of_whole_texts(rows, name):
     tokenizer = WordTokenizer(tokenizer_file(name), remembered=50)
@@ -234,6 +272,8 @@ def test_classifiers_learn(spark):
     model = language_id.train_language_model(train)
     assert language_id.identify_language(test, model).filter("lang_pred != lang or score not between 0 and 1").count() == 0
     assert {r["lang_pred"] for r in language_id.identify_language(odd, model).collect()} == {"und"}
+    (short,), (long,) = (model.scores(pa.array([" ".join(t for _, t, lang, _ in made if lang == "aa") * n])) for n in (1, 60))
+    assert long == pytest.approx(short, abs=0.02)  # a text of millions of characters scores like its parts
     quality = compression_quality.train_compression_model(train, train)
     assert compression_quality.score_quality(test, quality).filter("predicted != label").count() <= 3
     assert compression_quality.score_quality(odd, quality).filter("score between 0 and 1").count() == 3
