@@ -58,16 +58,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes that occur more than once; documents of which nothing is left go.
+    """Cut strings of 200 bytes that an earlier document has as well; documents of which nothing is left go.
 
-    A character that a cut splits is dropped whole.
+    The document with the smallest id keeps the string, so no text is lost
+    altogether. A character that a cut splits is dropped whole.
     """
 
     @F.arrow_udf("string")
     def readable(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
 
-    cut = remove_repeated_strings(in_small_batches(docs))
+    cut = remove_repeated_strings(in_small_batches(docs), earlier_only=True)
     text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).filter("text != ''").select(COLUMNS)
 
