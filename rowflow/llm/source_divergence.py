@@ -44,7 +44,8 @@ def document_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFra
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     terms = F.array_remove(F.split(lowered, BETWEEN, -1), "")
     named = F.transform(terms, lambda term: F.concat("lang", F.lit(_MARK), term))
-    words = docs.select("lang", "source", named.alias("words"))
+    # The vectorizer reads the words twice, to fit and to count; splitting is the larger part of the work.
+    words = stored(docs.select("lang", "source", named.alias("words")), "document-words")
     model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(words)
     names = [word.rpartition(_MARK) for word in model.vocabulary]
     kept = pa.table({
