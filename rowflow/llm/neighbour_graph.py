@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowflow.llm.storage import stored
 
@@ -29,10 +30,11 @@ _CELL = 16 * _LEAF
 _DRAWN = 64
 
 
-def euclidean(a: str | Column, b: str | Column) -> Column:
-    """The Euclidean distance of two arrays of numbers in double precision."""
-    squares = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+@F.arrow_udf(T.DoubleType())
+def euclidean(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The Euclidean distances of the vectors of two columns in double precision."""
+    a, b = (v.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(v), -1) for v in (a, b))
+    return pa.array(np.sqrt(((a - b) ** 2).sum(axis=1)))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
