@@ -27,6 +27,8 @@ from rowflow.llm.word_hashes import mixed, powers
 _PIECE = 1 << 18
 #: How many units of text, about, one shard compares. Some 100 bytes of memory go to each.
 _UNITS_PER_SHARD = 1 << 19
+#: How many contexts a task holds before it hands them on.
+_FETCHED = 10_000
 
 
 @dataclass(frozen=True)
@@ -183,9 +185,11 @@ def repeated_stretches(
     parts, units = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), met.filter("fetched").count() * (passages.reach + passages.window)
     shards = max(parts * 4, units // _UNITS_PER_SHARD)
 
+    columns = ["shard", "doc_id", "row_key", "start", "at", "again", "units"]
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for batch in batches:
-            rows = []
             for start in range(0, len(batch), 1_000):
                 part = batch.slice(start, 1_000)
                 units, starts = passages.units(part.column("text"))
@@ -197,8 +201,11 @@ def repeated_stretches(
                         content = text[first : p["position"] + passages.window]
                         at = p["position"] - first
                         rows.append((p["anchor"] % shards, *owner, first, at, p["again"], content.astype(passages.kind).tobytes()))
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["shard", "doc_id", "row_key", "start", "at", "again", "units"])
+                        if len(rows) == _FETCHED:
+                            yield pa.record_batch([pa.array(c) for c in zip(*rows)], columns)
+                            rows = []
+        if rows:
+            yield pa.record_batch([pa.array(c) for c in zip(*rows)], columns)
 
     texts = docs.select("text", _row_key().alias("row_key"))
     contexts = texts.join(wanted, "row_key").mapInArrow(

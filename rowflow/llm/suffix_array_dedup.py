@@ -113,7 +113,7 @@ def repeated_strings(table: pa.Table, threshold: int, earlier_only: bool = False
     )
 
 
-def remove_repeated_strings(docs: DataFrame, threshold: int = 200, earlier_only: bool = False) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, threshold: int = 200, earlier_only: bool = False, as_text: bool = False) -> DataFrame:
     """Remove every byte of ``doc_id, text`` that a repeated string of ``threshold`` bytes covers.
 
     A string is repeated if it starts anywhere else as well, in the same text
@@ -121,27 +121,25 @@ def remove_repeated_strings(docs: DataFrame, threshold: int = 200, earlier_only:
     ``earlier_only`` it must start in a document with a smaller id, so the first
     document that has a string keeps it (a null id counts as the largest). Adds ``n_bytes,
     n_removed, n_spans, kept`` to every row, replacing columns of those names.
-    ``kept`` has the remaining UTF-8 bytes (null texts count as empty). Equal
+    ``kept`` has the remaining UTF-8 bytes (null texts count as empty); with
+    ``as_text`` it is a string, without characters that a cut splits. Equal
     rows remove each other's text, unless ``earlier_only`` is set.
     """
-
-    def units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, starts = text_bytes(texts)
-        return data.astype(np.uint64), starts
-
-    passages = Passages(units, threshold, anchor=max(1, threshold // 4), kind=np.uint8)
+    passages = Passages(text_bytes, threshold, anchor=max(1, threshold // 4), kind=np.uint8)
     stretches = repeated_stretches(docs, passages, lambda table: repeated_strings(table, threshold, earlier_only), earlier_only)
 
-    @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    @F.arrow_udf(f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if as_text else 'binary'}>")
     def remove(texts: pa.Array, stretches: pa.Array) -> pa.Array:
         rows = []
         for text, spans in zip(texts, stretches):
             data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid and text.as_buffer().size else np.empty(0, np.uint8)
             gone = marked(len(data), spans.as_py())
-            rows.append((len(data), int(gone.sum()), int(np.diff(gone, prepend=False)[gone].sum()), data[~gone].tobytes()))
+            kept = data[~gone].tobytes()
+            rows.append((len(data), int(gone.sum()), int(np.diff(gone, prepend=False)[gone].sum()), kept.decode("utf-8", "ignore") if as_text else kept))
         columns = zip(*rows) if rows else [[]] * 4
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = with_stretches(docs, stretches).withColumn("_removed", remove("text", "_stretches")).drop("_stretches")
+    once = remove.asNondeterministic()  # a filter on the result would otherwise run the function a second time
+    found = with_stretches(docs, stretches).withColumn("_removed", once("text", "_stretches")).drop("_stretches")
     return found.withColumns({c: F.col(f"_removed.{c}") for c in ("n_bytes", "n_removed", "n_spans", "kept")}).drop("_removed")

@@ -123,6 +123,8 @@ def test_first_document_keeps_repeated_strings(docs, rows):
         wanted.append((i, bytes(b for b, g in zip(d, gone) if not g)))
     got = remove_repeated_strings(docs, earlier_only=True).select(F.coalesce("doc_id", F.lit(last)), "kept").collect()
     assert Counter((i, bytes(kept)) for i, kept in got) == Counter(wanted) and any(len(d) > len(k) for (_, d), (_, k) in zip(data, wanted))
+    texts = remove_repeated_strings(docs, earlier_only=True, as_text=True).select(F.coalesce("doc_id", F.lit(last)), "kept").collect()
+    assert Counter(map(tuple, texts)) == Counter((i, kept.decode("utf-8", "ignore")) for i, kept in wanted)
 
 
 def test_suffix_array_and_automaton():
