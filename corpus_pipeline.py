@@ -7,7 +7,6 @@ columns ``doc_id, text, lang, source, n_chars``.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,14 +62,8 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     The document with the smallest id keeps the string, so no text is lost
     altogether. A character that a cut splits is dropped whole.
     """
-
-    @F.arrow_udf("string")
-    def readable(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
-
-    cut = remove_repeated_strings(in_small_batches(docs), earlier_only=True)
-    text = F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).filter("text != ''").select(COLUMNS)
+    cut = remove_repeated_strings(in_small_batches(docs), earlier_only=True, as_text=True)
+    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).filter("text != ''").select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
