@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
-from corpus_pipeline import keep_known_languages
+from corpus_pipeline import drop_near_duplicates, drop_repeated_strings, keep_known_languages
 from rowflow.llm import compression_quality, language_id, mixing, packing, quality_rules, token_files
 from rowflow.llm.jaccard_join import jaccard_components, link_groups
 from rowflow.llm.substring_dedup import SuffixAutomaton, remove_earlier_passages
@@ -298,3 +298,14 @@ def test_language_filter_follows_the_number_of_languages(spark):
     assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == set(range(120))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in keep_known_languages(spark, unlabelled, "").collect()} == set(range(130))
+
+
+def test_cleaning_stages_keep_one_copy(spark):
+    passage = " ".join(f"é{i * i}" for i in range(60))
+    rows = [(1, passage + "? first"), (2, "Second: " + passage + "! end"), (3, passage), (4, None), (None, "no id"), (5, "")]
+    table = spark.createDataFrame([(i, t, "x", "y", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r["doc_id"]: (r["text"], r["n_chars"]) for r in drop_repeated_strings(spark, table, "").collect()}
+    assert kept == {1: (rows[0][1], len(rows[0][1])), 2: ("Second: ! end", 13), None: ("no id", 5)}
+
+    near = drop_near_duplicates(spark, table.union(table), "").filter("text != ''")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in near.collect()) == [(0, "no id"), (1, rows[0][1])]
