@@ -1,8 +1,9 @@
 """Token ids of whole texts, computed once per distinct word.
 
 A byte-pair tokenizer never joins characters across the start of a run of white
-space. So a text can be cut there, each distinct piece encoded once per Python
-worker, and the ids put together again. They equal those of the whole text.
+space, nor a letter or digit with a punctuation mark after it. So a text can be
+cut there, each distinct piece encoded once per Python worker, and the ids put
+together again. They equal those of the whole text.
 Special tokens divide a text before its words do, so texts that quote one are
 encoded as they are.
 """
@@ -11,14 +12,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 #: The characters with Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Latin letters and digits that stay such in lower case, unlike \u0130, whose dot becomes a character of its own.
+ALNUM = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+PUNCTUATION = r"!-/:-@\[-`{-~"
 _PIECE = 1 << 20
 
 
@@ -38,8 +43,9 @@ class WordTokenizer:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.special = re.compile("|".join(special) or "(?!)")
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        word = f"[^{SPACE}]+"
-        self.words = re.compile(f" ?{word}|[{SPACE}]+(?!{word})|[{SPACE}]+" if keeps_spaces else word)
+        # Marks and the letters after them, if a cut may follow; else all up to the next white space.
+        word = f"(?:(?=[{PUNCTUATION}{ALNUM}])[{PUNCTUATION}]*+[{ALNUM}]*+(?![^{SPACE}{PUNCTUATION}])|[^{SPACE}]+)"
+        self.words = re.compile(f" ?{word}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+" if keeps_spaces else word)
         # What stands between words that are encoded together, and the id that only it has.
         self.between = "\n" if keeps_spaces else " 0 "
         (self.between_id,) = self.tokenizer.encode(self.between.strip(" "), add_special_tokens=False).ids
@@ -61,22 +67,25 @@ class WordTokenizer:
             start = cut.start()
         yield text[start:]
 
-    def _ids(self, text: str) -> bytes:
-        if self.special.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = self.words.findall(text)
-        if new := list(set(words).difference(self.known)):
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts of a bounded size, whose new words are encoded together."""
+        words = [[] if self.special.search(text) else self.words.findall(text) for text in texts]
+        if new := set().union(*words).difference(self.known):
             if len(self.known) + len(new) > self.remembered:
-                self.known.clear()
-                new = list(set(words))
+                # The words met first are the frequent ones.
+                self.known = dict(islice(self.known.items(), self.remembered // 2))
+                new = set().union(*words).difference(self.known)
             self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, found)) if found else self._whole(text) for found, text in zip(words, texts)]
 
-    def _learn(self, words: list[str]) -> None:
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
         """Encode new words, many at a time, with a mark between them."""
         mark = self.between.strip(" ")
         alone = [w for w in words if mark in w or w.isspace()]
-        together = [w for w in words if not (mark in w or w.isspace())]
+        together = list(words.difference(alone))
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         lines = [together[i : i + 200] for i in range(0, len(together), 200)]
@@ -88,7 +97,23 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, null counting as empty, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._ids, self._pieces(text or "")))
+        return b"".join(self._ids([piece])[0] for piece in self._pieces(text or ""))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of every text, as ``encode`` gives them. Short texts are encoded together."""
+        waiting: list[str] = []
+        size = 0
+        for text in texts:
+            text = text or ""
+            if size + len(text) > _PIECE:
+                yield from self._ids(waiting)
+                waiting, size = [], 0
+            if len(text) > _PIECE:
+                yield self.encode(text)
+            else:
+                waiting.append(text)
+                size += len(text)
+        yield from self._ids(waiting)
 
 
 @lru_cache(maxsize=2)
@@ -104,6 +129,7 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     """
     tokenizer, end = load_tokenizer(path), end_id.to_bytes(4, "little")
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-            yield doc_id.as_py(), tokenizer.encode(text.as_py()) + end
+        texts = (text.as_py() for text in batch.column("text"))
+        for doc_id, ids in zip(batch.column("doc_id"), tokenizer.encode_all(texts)):
+            yield doc_id.as_py(), ids + end
     tokenizer.known.clear()

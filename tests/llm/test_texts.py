@@ -213,6 +213,16 @@ def test_word_by_word_ids_equal_those_of_whole_texts(rows, name):
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == whole.ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_apart_from_the_marks_after_them(name):
+    tokenizer = WordTokenizer(tokenizer_file(name), remembered=50)
+    # Characters that join with their neighbours in some way, put together for this test.
+    texts = ["a tree tree, tree. tree!", "it's, x_y.z 3.14,5", "\u0130. \u00b2.5 e\u0301. H\u0331! =\u0338.", None, "\u4e2d.a \u2026.b c\x1c.d", "\u00e9t\u00e9?! (so)"]
+    wholes = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode_all(texts)] == [w.ids for w in wholes]
+    assert [word for word in tokenizer.known if "tree" in word] in (["tree"], [" tree"])
+
+
 def test_quoted_special_tokens_get_their_own_id(tmp_path):
     made = Tokenizer(models.BPE())
     made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
