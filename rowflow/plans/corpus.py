@@ -24,6 +24,9 @@ from rowflow.sources.schemas import TEXT_LINES
 from rowflow.sources.tables import read_table, saved, spread_small_input, table_path
 from rowflow.sources.text import read_text, read_text_per_file, write_text, write_text_per_key
 
+#: How many lines a task reads on average when it counts words per file.
+LINES_PER_TASK = 500_000
+
 # ---------------------------------------------------------------------------
 # building blocks
 
@@ -119,9 +122,23 @@ SELECT word, count(*)::BIGINT AS n, word || ': ' || count(*)::VARCHAR AS line FR
 """
 
 
+def _lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus lines in tasks of a bounded size.
+
+    A task holds a count for every word of every file it reads, and one split of
+    a large, well compressed table has millions of lines. Neighbouring lines of
+    a file stay together, so that their words are counted before they travel.
+    """
+    lines = read_table(spark, tables_dir, "text_lines")
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    if tasks <= max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism):
+        return spread_small_input(lines)
+    return lines.repartition(tasks, "path", F.floor(F.col("line_no") / 10_000))
+
+
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences per (path, word)."""
-    toks = corpus_tokens(_lines(spark, tables_dir)).select("path", "word")
+    toks = corpus_tokens(_lines_by_file(spark, tables_dir)).select("path", "word")
     return aggregate.count_per_key(toks, ["path", "word"])
 
 

@@ -114,3 +114,15 @@ def test_split_literal_keeps_empty_pieces(spark):
     assert df.select(split_literal(F.col("t"), ".")).collect()[2][0] == ["a", "b"]
     with pytest.raises(ValueError):
         split_literal(F.col("t"), "")
+
+
+def test_words_per_file_are_counted_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 100)
+    made = spark.range(3_000).selectExpr(
+        "id AS line_id", "concat('f', id % 3) AS path", "id AS line_no", "concat('oak w', id % 7) AS value"
+    )
+    made.coalesce(1).write.parquet(str(tmp_path / "text_lines.parquet"))
+    counted = corpus.word_count_per_file(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in counted._jdf.queryExecution().executedPlan().toString()
+    found = {(r["path"], r["rank"]): (r["word"], r["n"]) for r in corpus.top_words_per_file(spark, str(tmp_path)).collect()}
+    assert len(found) == 3 * 8 and found["f0", 1] == ("oak", 1_000) and found["f0", 2] == ("w0", 143)
