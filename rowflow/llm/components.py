@@ -19,18 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     partitions of nodes with many links.
     """
 
-    def summary(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
+    def both_ways(edges: DataFrame) -> DataFrame:
+        return edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
+
+    def only_stars(edges: DataFrame) -> bool:
+        """Whether every node with a smaller neighbour has no other one."""
+        nodes = both_ways(edges).groupBy("node").agg(F.min("other").alias("first"), F.count("*").alias("links"))
+        return nodes.filter("first < node AND links > 1").count() == 0
 
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).filter("high != low").distinct()
     edges = stored(edges, "links")
-    before, now = None, summary(edges)
-    while now != before:
-        both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
+    while not only_stars(edges):
+        both = both_ways(edges)
         smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("first"))
         larger = both.filter("other > node").join(smallest, "node").select(F.col("other").alias("node"), F.col("first").alias("other")).distinct()
         smallest = larger.groupBy("node").agg(F.min("other").alias("first"))
-        smaller = larger.join(smallest, "node").filter("other != first").select(F.col("other").alias("high"), F.col("first").alias("low"))
-        edges = stored(smaller.unionByName(smallest.toDF("high", "low")).distinct(), "links")
-        before, now = now, summary(edges)
+        # The node itself is tied where its smallest neighbour stands, and the other neighbours in their rows.
+        tied = F.when(F.col("other") == F.col("first"), F.col("node")).otherwise(F.col("other"))
+        edges = stored(larger.join(smallest, "node").select(tied.alias("high"), F.col("first").alias("low")).distinct(), "links")
     return edges.toDF("node", "component").unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

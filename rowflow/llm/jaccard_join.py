@@ -7,6 +7,8 @@ for the others the partners are those that occur in at least T of their
 inverted lists.
 
 1. Shingles meet by hash, which shows which of them several documents share.
+   Three eighths of all hashes meet first. A document with too many shingles of
+   its own among them cannot link, so the rest of its shingles stay at home.
 2. Documents with fewer than T shared shingles cannot link. The others are
    split into cells that cannot link across: in any link, the rarest shingles
    of both documents have one in common.
@@ -39,6 +41,8 @@ SIMILARITY = (3, 4)
 _BUFFERED = 250_000
 #: How many shingles meet in one group, on average. A group holds several copies of them for a moment.
 _GROUPED = 1_000_000
+#: Sets that may link are marked in this many bits. Where two sets share a bit, some are looked at in vain.
+_MARKS = 1 << 26
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
@@ -50,16 +54,94 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tupl
             yield doc_id, xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63), shingles
 
 
+def _tested(shingles: np.ndarray) -> np.ndarray:
+    """Those of some sorted shingles that show first whether a set can link: three eighths of all hashes."""
+    return shingles[: np.searchsorted(shingles, np.uint64(3 << 61))]
+
+
 def _documents(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id``; null for an empty set."""
+    """``doc_id, n_shingles, n_tested, set_id``; the last is null for an empty set."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d, len(s), digest if len(s) else None) for d, digest, s in shingle_sets([batch], words)]
+            rows = [(d, len(s), len(_tested(s)), digest if len(s) else None) for d, digest, s in shingle_sets([batch], words)]
             if rows:
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "n_shingles", "set_id"])
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "n_shingles", "n_tested", "set_id"])
+
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, n_tested long, set_id long")
+
+
+def _distinct_sets(sets: Iterator[tuple[int, np.ndarray]]) -> Iterator[dict[int, np.ndarray]]:
+    """The sets that are not empty by their digest, as many at a time as ``_BUFFERED`` shingles fill."""
+    found: dict[int, np.ndarray] = {}
+    held = 0
+    for digest, shingles in sets:
+        if len(shingles) and digest not in found:
+            found[digest] = shingles
+            held += len(shingles)
+            if held >= _BUFFERED:
+                yield found
+                found, held = {}, 0
+    if found:
+        yield found
+
+
+def _linkable(docs: DataFrame, measured: DataFrame, words: int, similarity: tuple[int, int]) -> tuple[np.ndarray, int]:
+    """Marks of the sets that may link, a bit for each remainder of their ids by ``_MARKS``, and their number of shingles.
+
+    In a link, at most a quarter of a set (by the default similarity) is
+    missing from the other one. A set with more tested shingles that no other
+    set holds has no link.
+    """
+    over, under = similarity
+    tested, rows = measured.agg(F.sum("n_tested"), F.count("*")).first()
+    parts, homes = (tested or 0) // _GROUPED + 1, rows // _GROUPED + 1
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
+    def by_key(keys: np.ndarray, **values: np.ndarray) -> pa.Table:
+        """A row per key, in whose order the values stand."""
+        found, first = np.unique(keys, return_index=True)
+        columns = {name: pa.array([v.tobytes() for v in np.split(column, first[1:])][: len(found)], pa.binary()) for name, column in values.items()}
+        return pa.table({"part": pa.array(found.astype(np.int64))} | columns)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _distinct_sets((digest, _tested(s)) for _, digest, s in shingle_sets(batches, words)):
+            shingles = np.concatenate(list(sets.values()))
+            keys = (shingles % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+            order = np.argsort(keys, kind="stable")
+            ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])[order]
+            yield from by_key(keys[order], ids=ids, shingles=shingles[order]).to_batches()
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        ids, shingles = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("shingles", np.uint64)))
+        order = np.argsort(shingles)
+        equal = np.diff(shingles[order]) == 0
+        again = order[np.concatenate([[False], equal]) | np.concatenate([equal, [False]])]
+        pairs = pd.DataFrame({"shingle": shingles[again], "id": ids[again]}).drop_duplicates()  # equal sets of different tasks
+        found, shared = np.unique(pairs["id"][pairs.duplicated("shingle", keep=False)], return_counts=True)
+        home = found % homes
+        order = np.argsort(home, kind="stable")
+        return by_key(home[order], ids=found[order], shared=shared[order].astype(np.int32))
+
+    def total(key: tuple, table: pa.Table) -> pa.Table:
+        ids, shared = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("shared", np.int32)))
+        found, at = np.unique(ids, return_inverse=True)
+        return pa.table({"set_id": found, "shared": np.bincount(at, shared, len(found)).astype(np.int64)})
+
+    met = docs.mapInArrow(split, "part long, ids binary, shingles binary").groupBy("part").applyInArrow(count, "part long, ids binary, shared binary")
+    met = met.groupBy("part").applyInArrow(total, "set_id long, shared long")
+    sets = measured.filter("set_id is not null").select("set_id", "n_shingles", "n_tested", F.lit(0).cast("long").alias("shared"))
+    sets = sets.unionByName(met, allowMissingColumns=True).groupBy("set_id")
+    sets = sets.agg(F.max("n_shingles").alias("n"), (F.max("n_tested") - F.sum("shared")).alias("own"))
+    mark = F.pmod("set_id", F.lit(_MARKS)) + 1  # Spark numbers the bits of a bitmap from 1
+    able = sets.filter(under * F.col("own") <= (under - over) * F.col("n")).select("n", mark.alias("mark"))
+    bitmaps = able.groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"), F.sum("n").alias("n")
+    )
+    marks, shingles = np.zeros((_MARKS >> 15, 1 << 12), np.uint8), 0
+    for bucket, bits, n in bitmaps.collect():
+        marks[bucket - 1] = np.frombuffer(bits, np.uint8)
+        shingles += n
+    return marks.reshape(-1), shingles
 
 
 def _packed(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple]:
@@ -82,11 +164,11 @@ def _unpacked(table: pa.Table, **values: type) -> tuple[np.ndarray, ...]:
     return np.repeat(ids, counts), np.repeat(sizes, counts), *found
 
 
-def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int], parts: int) -> DataFrame:
+def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int], parts: int, marks: np.ndarray) -> DataFrame:
     """The distinct sets with enough shared shingles for a link: ``set_id, n, shared``.
 
     ``shared`` has the shingles that other sets hold too, and how many sets
-    hold each. Shingles meet in ``parts`` groups by their hashes and return to
+    hold each. Only sets with a bit in ``marks`` take part. Shingles meet in ``parts`` groups by their hashes and return to
     their set in as many groups by its id. Both ways they travel packed, many sets to a row.
     """
     over, under = similarity
@@ -102,17 +184,8 @@ def _shared_shingles(docs: DataFrame, words: int, similarity: tuple[int, int], p
         return pa.record_batch([pa.array(c) for c in zip(*rows)], ["part", "ids", "sizes", "counts", "shingles"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets: dict[int, np.ndarray] = {}
-        held = 0
-        for _, digest, shingles in shingle_sets(batches, words):
-            if len(shingles) and digest not in sets:
-                sets[digest] = shingles
-                held += len(shingles)
-                if held >= _BUFFERED:
-                    yield pack(sets)
-                    sets, held = {}, 0
-        if sets:
-            yield pack(sets)
+        sets = ((digest, shingles) for _, digest, shingles in shingle_sets(batches, words) if marks[digest % _MARKS >> 3] >> (digest & 7) & 1)
+        yield from map(pack, _distinct_sets(sets))
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
         ids, sizes, shingles = _unpacked(table, shingles=np.uint64)
@@ -190,7 +263,7 @@ def _search(members: DataFrame, similarity: tuple[int, int]) -> DataFrame:
         order = np.argsort(ids)
         ids = ids[order]
         shared = table.column("shared").combine_chunks().take(pa.array(order))
-        shingles = shared.flatten().field("shingle").to_numpy()
+        shingles = shared.flatten().to_numpy()
         cuts = np.cumsum(shared.value_lengths().to_numpy())[:-1]
         known = np.unique(table.column("known").to_numpy()[order], return_inverse=True)[1]
         groups = link_groups(np.split(shingles, cuts), table.column("n").to_numpy()[order].astype(np.int64), known, similarity)
@@ -220,7 +293,7 @@ def _linked_sets(shared: DataFrame, similarity: tuple[int, int], block: int) ->
     home = F.when(blocks == 1, F.pmod(F.xxhash64("cell"), F.lit(small))).otherwise(F.xxhash64("cell", F.pmod(F.xxhash64("set_id"), blocks)))
     everywhere = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda i: F.xxhash64("cell", i))
     bridge = (blocks > 1) & (F.pmod(F.xxhash64("set_id", F.lit(1)), F.greatest(F.col("cell_size") / 64, F.lit(1)).cast("long")) == 0)
-    members = able.join(cells, "set_id").withColumn("known", F.col("set_id"))
+    members = able.withColumn("shared", F.col("shared.shingle")).join(cells, "set_id").withColumn("known", F.col("set_id"))
     placed = members.withColumn("block_id", F.explode(F.when(bridge, everywhere).otherwise(F.array(home))))
     links = stored(_search(placed, similarity).filter("a != b"), "set-links")
     if cells.filter(blocks > 1).isEmpty():
@@ -248,7 +321,7 @@ def _linked_sets(shared: DataFrame, similarity: tuple[int, int], block: int) ->
     )
     meetings = hosts.unionByName(visits).withColumn("block_id", F.xxhash64("cell", "part", "chunk"))
     more = _search(meetings.dropDuplicates(["block_id", "set_id"]), similarity).filter("a != b")
-    return connected_components(links.unionByName(more))
+    return connected_components(groups.toDF("a", "b").unionByName(more))
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, similarity: tuple[int, int] = SIMILARITY, block: int = 1024) -> DataFrame:
@@ -262,8 +335,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, similarity: tuple[int, i
     """
     docs = docs.select("doc_id", "text")
     measured = stored(_documents(docs, words), "shingle-counts")
-    parts = (measured.agg(F.sum("n_shingles")).first()[0] or 0) // _GROUPED + 1
-    linked = _linked_sets(_shared_shingles(docs, words, similarity, parts), similarity, block)
+    marks, shingles = _linkable(docs, measured, words, similarity)
+    linked = _linked_sets(_shared_shingles(docs, words, similarity, shingles // _GROUPED + 1, marks), similarity, block)
     named = measured.join(linked.toDF("set_id", "linked"), "set_id", "left").withColumn("group", F.coalesce("linked", "set_id"))
     named = stored(named.select("doc_id", "n_shingles", "group"), "grouped-documents")
     first = named.filter("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, trainers
 
 from corpus_pipeline import drop_near_duplicates, drop_repeated_strings, keep_known_languages
-from rowflow.llm import compression_quality, language_id, mixing, packing, quality_rules, token_files
+from rowflow.llm import compression_quality, jaccard_join, language_id, mixing, packing, quality_rules, token_files
 from rowflow.llm.jaccard_join import jaccard_components, link_groups
 from rowflow.llm.substring_dedup import SuffixAutomaton, remove_earlier_passages
 from rowflow.llm.suffix_array_dedup import common_prefixes, remove_repeated_strings, suffix_array
@@ -70,6 +70,15 @@ def test_near_duplicate_groups(spark, docs, rows):
     assert jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_only_sets_that_may_link_are_joined(spark):
+    """Made-up texts of random numbers; the last one continues the first."""
+    rng = random.Random(1)
+    texts = [" ".join(str(rng.random()) for _ in range(400)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    marks, shingles = jaccard_join._linkable(docs, jaccard_join._documents(docs, 5), 5, jaccard_join.SIMILARITY)
+    assert shingles == 396 + 397 and np.unpackbits(marks).sum() == 2
+
+
 def test_link_groups_finds_links_of_unequal_sizes():
     sets = [np.arange(12), np.arange(16), np.arange(100, 103), np.arange(15)]
     assert len(set(link_groups(sets, np.array([12, 16, 3, 22])).tolist())) == 3
