@@ -8,7 +8,6 @@ results are whole numbers, the same on every run.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,19 +18,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowflow.llm.storage import stored
+from rowflow.llm.word_hashes import text_bytes
 from rowflow.operators.ranking import top_k_per_group
 
 #: Shares are counted in billionths.
 ONE = 1_000_000_000
 #: Added to the count of every kept term, so that a term a source lacks has a share too.
 PRIOR = 5
-#: What stands between terms. A term is a run of ASCII letters and of characters beyond ASCII.
-BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 _MARK = "\0"
 _TERMS_PER_BLOCK = 4_096
 _SOURCES_PER_TILE = 500
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: A term is a run of ASCII letters and of characters beyond ASCII, all of whose bytes are above 127.
+_IN_TERM = (_LOWER >= 97) & (_LOWER <= 122) | (_LOWER >= 128)
+
+
+def split_terms(texts: pa.Array) -> pa.ListArray:
+    """The terms of every text, with A-Z taken as a-z."""
+    data, offsets = text_bytes(texts)
+    inside = _IN_TERM[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    first = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
+    letters = _LOWER[data[inside]]
+    # Where each term starts among the letters, which stand together without what was between them.
+    bounds = np.append(np.cumsum(inside)[first] - 1, len(letters)).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(letters))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, offsets).astype(np.int32)), terms)
+
 
 def document_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Count vectors of ``lang, source, text`` and their vocabulary ``index, lang, term``.
@@ -41,11 +58,17 @@ def document_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFra
     languages. The vocabulary passes through the driver, as in every count
     vectorizer.
     """
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.array_remove(F.split(lowered, BETWEEN, -1), "")
-    named = F.transform(terms, lambda term: F.concat("lang", F.lit(_MARK), term))
-    # The vectorizer reads the words twice, to fit and to count; splitting is the larger part of the work.
-    words = stored(docs.select("lang", "source", named.alias("words")), "document-words")
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = split_terms(batch.column("text"))
+            langs = batch.column("lang").take(pc.list_parent_indices(terms))
+            named = pa.ListArray.from_arrays(terms.offsets, pc.binary_join_element_wise(langs, terms.values, _MARK))
+            yield pa.record_batch([batch.column("lang"), batch.column("source"), named], ["lang", "source", "words"])
+
+    # The vectorizer reads the words twice, to fit and to count.
+    words = docs.select("lang", "source", "text").mapInArrow(split, "lang string, source string, words array<string>")
+    words = stored(words, "document-words")
     model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(words)
     names = [word.rpartition(_MARK) for word in model.vocabulary]
     kept = pa.table({

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 import pytest
 
-from rowflow.llm.source_divergence import AUDIT_SOURCES_SQL, audit_sources
+from rowflow.llm.source_divergence import AUDIT_SOURCES_SQL, audit_sources, split_terms
 from rowflow.sources.tables import read_table
 from tests.conftest import assert_same
 
@@ -45,3 +48,11 @@ def test_without_kept_terms_or_rows(spark):
     got = audit_sources(spark.createDataFrame(rows, SCHEMA), min_docs=2).collect()
     assert sorted(map(tuple, got)) == [("x", "s", "pair", "t", 0, 1), ("x", "t", "pair", "s", 0, 1)]
     assert audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_terms_end_with_their_text():
+    texts = ["A a É, b-1", None, "", "xY", "Zz\0q\n", "日本 [k]", "42"]
+    expected = [re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for t in texts]
+    assert split_terms(pa.array(texts)).to_pylist() == expected
+    assert split_terms(pa.array(texts)[3:5]).to_pylist() == expected[3:5]
+    assert split_terms(pa.array([], pa.string())).to_pylist() == []
