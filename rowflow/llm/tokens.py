@@ -18,15 +18,38 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The characters with Unicode's White_Space property.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Latin letters and digits that stay such in lower case, unlike \u0130, whose dot becomes a character of its own.
 ALNUM = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 PUNCTUATION = r"!-/:-@\[-`{-~"
+_WHITE, _LETTER, _MARK = 1, 2, 3
+#: What each character is, the last entry standing for all that follow.
+_KINDS = np.zeros(0x3002, np.uint8)
+for _kind, _characters in ((_WHITE, SPACE), (_LETTER, ALNUM), (_MARK, PUNCTUATION)):
+    _KINDS[[ord(c) for c in re.findall(f"[{_characters}]", "".join(map(chr, range(0x3001))))]] = _kind
 _PIECE = 1 << 20
 
 
+def word_starts(text: str, bounds: np.ndarray) -> np.ndarray:
+    """Where words start in ``text``, which holds several texts in a row with the given bounds.
+
+    White space is apart from words, except that a single space, or the last one of a run, belongs to the word after it.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = _KINDS[np.minimum(points, len(_KINDS) - 1)]
+    white = kinds == _WHITE
+    last = white.copy()
+    last[:-1] &= ~white[1:]
+    last[bounds[bounds > 0] - 1] = False
+    starts = last.copy()
+    starts[1:] |= (white[1:] & ~white[:-1]) | (last[:-1] & (points[:-1] != ord(" "))) | ((kinds[1:] == _MARK) & (kinds[:-1] == _LETTER))
+    starts[bounds[bounds < len(text)]] = True
+    return np.flatnonzero(starts)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -43,9 +66,6 @@ class WordTokenizer:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.special = re.compile("|".join(special) or "(?!)")
         keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        # Marks and the letters after them, if a cut may follow; else all up to the next white space.
-        word = f"(?:(?=[{PUNCTUATION}{ALNUM}])[{PUNCTUATION}]*+[{ALNUM}]*+(?![^{SPACE}{PUNCTUATION}])|[^{SPACE}]+)"
-        self.words = re.compile(f" ?{word}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+" if keeps_spaces else word)
         # What stands between words that are encoded together, and the id that only it has.
         self.between = "\n" if keeps_spaces else " 0 "
         (self.between_id,) = self.tokenizer.encode(self.between.strip(" "), add_special_tokens=False).ids
@@ -68,24 +88,37 @@ class WordTokenizer:
         yield text[start:]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of texts of a bounded size, whose new words are encoded together."""
-        words = [[] if self.special.search(text) else self.words.findall(text) for text in texts]
-        if new := set().union(*words).difference(self.known):
+        """The ids of texts of a bounded size. Each of their words is looked up once, and new ones are encoded together."""
+        whole = {i: self._whole(text) for i, text in enumerate(texts) if self.special.search(text)}
+        texts = ["" if i in whole else text for i, text in enumerate(texts)]
+        text, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        starts, data = word_starts(text, bounds), text.encode()
+        places = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[starts], len(data)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._lookup(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), ids), pa.scalar(b"", ids.type))
+        return [whole.get(i, found) for i, found in enumerate(joined.to_pylist())]
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """The ids of different words."""
+        if new := [w for w in words if w not in self.known]:
             if len(self.known) + len(new) > self.remembered:
                 # The words met first are the frequent ones.
                 self.known = dict(islice(self.known.items(), self.remembered // 2))
-                new = set().union(*words).difference(self.known)
+                new = [w for w in words if w not in self.known]
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, found)) if found else self._whole(text) for found, text in zip(words, texts)]
+        return [self.known[w] for w in words]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words, many at a time, with a mark between them."""
         mark = self.between.strip(" ")
-        alone = [w for w in words if mark in w or w.isspace()]
-        together = list(words.difference(alone))
+        alone, together = [], []
+        for word in words:
+            bare = word.strip()
+            (together if bare and mark not in word and word.removeprefix(" ") == bare else alone).append(word)
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
         lines = [together[i : i + 200] for i in range(0, len(together), 200)]

@@ -232,6 +232,23 @@ def test_words_are_encoded_apart_from_the_marks_after_them(name):
     assert [word for word in tokenizer.known if "tree" in word] in (["tree"], [" tree"])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_looked_up_once_for_many_texts(name):
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    tokenizer = WordTokenizer(tokenizer_file(name))
+    tokenizer.known = Counted()
+    text = "The tree, the tree \n\t and  the\u3000tree."
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode(text, add_special_tokens=False).ids
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode_all([text, None, "", *[text] * 500])] == [whole, [], [], *[whole] * 500]
+    assert tokenizer.known.lookups < 20
+
+
 def test_quoted_special_tokens_get_their_own_id(tmp_path):
     made = Tokenizer(models.BPE())
     made.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
