@@ -28,6 +28,8 @@ PRIOR = 5
 
 _MARK = "\0"
 _TERMS_PER_BLOCK = 4_096
+#: Sums travel once they cover this many entries of vectors, about 50 MB.
+_ENTRIES_PER_SUM = 2_000_000
 _SOURCES_PER_TILE = 500
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -50,51 +52,102 @@ def split_terms(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, offsets).astype(np.int32)), terms)
 
 
+def _named_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of every document, each after the name of its language."""
+    for batch in batches:
+        terms = split_terms(batch.column("text"))
+        langs = batch.column("lang").take(pc.list_parent_indices(terms))
+        named = pa.ListArray.from_arrays(terms.offsets, pc.binary_join_element_wise(langs, terms.values, _MARK))
+        yield pa.record_batch([batch.column("lang"), batch.column("source"), named], ["lang", "source", "words"])
+
+
+def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a batch each term occurs, by language."""
+    for batch in batches:
+        terms, langs = split_terms(batch.column("text")), batch.column("lang").dictionary_encode()
+        coded = terms.values.dictionary_encode()
+        held = np.sort(pc.list_parent_indices(terms).to_numpy().astype(np.int64) << 32 | coded.indices.to_numpy())
+        held = held[np.diff(held, prepend=-1) > 0]
+        named, docs = np.unique(langs.indices.to_numpy().astype(np.int64)[held >> 32] << 32 | held & 0xFFFFFFFF, return_counts=True)
+        lang, term = langs.dictionary.take(pa.array(named >> 32)), coded.dictionary.take(pa.array(named & 0xFFFFFFFF))
+        yield pa.record_batch([pc.binary_join_element_wise(lang, term, _MARK), pa.array(docs, pa.int64())], ["word", "docs"])
+
+
 def document_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Count vectors of ``lang, source, text`` and their vocabulary ``index, lang, term``.
 
     A language keeps the terms that at least ``min_docs`` of its documents hold.
     Terms are counted under the name of their language, so one fit serves all
-    languages. The vocabulary passes through the driver, as in every count
+    languages. The vectorizer is fitted to the kept terms alone, as most terms
+    are rare. The vocabulary passes through the driver, as in every count
     vectorizer.
     """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = split_terms(batch.column("text"))
-            langs = batch.column("lang").take(pc.list_parent_indices(terms))
-            named = pa.ListArray.from_arrays(terms.offsets, pc.binary_join_element_wise(langs, terms.values, _MARK))
-            yield pa.record_batch([batch.column("lang"), batch.column("source"), named], ["lang", "source", "words"])
-
-    # The vectorizer reads the words twice, to fit and to count.
-    words = docs.select("lang", "source", "text").mapInArrow(split, "lang string, source string, words array<string>")
-    words = stored(words, "document-words")
-    model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1).fit(words)
+    found = docs.select("lang", "text").mapInArrow(_document_frequencies, "word string, docs long")
+    often = found.groupBy("word").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=2**31 - 1)
+    model = vectorizer.fit(often.select(F.array("word").alias("words")))
     names = [word.rpartition(_MARK) for word in model.vocabulary]
     kept = pa.table({
         "index": pa.array(range(len(names)), pa.int32()),
         "lang": pa.array([lang for lang, _, _ in names], pa.string()), "term": pa.array([term for _, _, term in names], pa.string()),
     })
-    return model.transform(words).select("lang", "source", "vector"), docs.sparkSession.createDataFrame(kept)
+    vocabulary = stored(docs.sparkSession.createDataFrame(kept), "vocabulary")
+    words = docs.select("lang", "source", "text").mapInArrow(_named_terms, "lang string, source string, words array<string>")
+    return model.transform(words).select("lang", "source", "vector"), vocabulary
+
+
+def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the vectors of every language and source over many documents, one row for each block of terms."""
+    waiting, entries = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        entries += len(batch) + len(batch.column("vector").field("indices").flatten())
+        if entries >= _ENTRIES_PER_SUM:
+            yield _block_sums(pa.Table.from_batches(waiting))
+            waiting, entries = [], 0
+    if waiting:
+        yield _block_sums(pa.Table.from_batches(waiting))
+
+
+def _block_sums(table: pa.Table) -> pa.RecordBatch:
+    langs, sources = (table[name].combine_chunks().dictionary_encode() for name in ("lang", "source"))
+    vectors = table["vector"].combine_chunks()
+    indices, counts = vectors.field("indices"), vectors.field("values")
+    pairs = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    pairs, group = np.unique(pairs, return_inverse=True)
+    # One number for language, source and term, so that adding up compares numbers instead of names.
+    key = group[pc.list_parent_indices(indices).to_numpy()] << 32 | indices.flatten().to_numpy()
+    added = pa.table({"key": key, "n": counts.flatten()}).group_by("key", use_threads=False).aggregate([("n", "sum")]).sort_by("key")
+    key, n = added["key"].to_numpy(), pc.cast(added["n_sum"], pa.int64()).combine_chunks()
+    first = np.flatnonzero(np.diff(key // _TERMS_PER_BLOCK, prepend=-1))
+    offsets = pa.array(np.append(first, len(key)).astype(np.int32))
+    lang, source = np.divmod(pairs[key[first] >> 32], len(sources.dictionary))
+    index = (key & 0xFFFFFFFF).astype(np.int32)
+    return pa.record_batch({
+        "lang": langs.dictionary.take(pa.array(lang)), "source": sources.dictionary.take(pa.array(source)),
+        "block": pa.array(index[first] // _TERMS_PER_BLOCK, pa.int32()),
+        "indices": pa.ListArray.from_arrays(offsets, pa.array(index)), "counts": pa.ListArray.from_arrays(offsets, n),
+    })
+
+
+def _whole_sums(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all partial sums of one source over one block of terms."""
+    lang, source, block = (k.as_py() for k in key)
+    total, start = np.zeros(_TERMS_PER_BLOCK, np.int64), block * _TERMS_PER_BLOCK
+    for batch in batches:
+        np.add.at(total, batch.column("indices").flatten().to_numpy() - start, batch.column("counts").flatten().to_numpy())
+    seen = np.flatnonzero(total)
+    names = [pa.repeat(pa.scalar(name, pa.string()), len(seen)) for name in (lang, source)]
+    yield pa.record_batch([*names, pa.array((seen + start).astype(np.int32)), pa.array(total[seen])], ["lang", "source", "index", "n"])
 
 
 def summed_vectors(vectors: DataFrame) -> DataFrame:
-    """The sum of the vectors of every language and source, as rows ``lang, source, index, n`` for all n > 0."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vector = batch.column("vector")
-            entries, counts = vector.field("indices"), vector.field("values")
-            rows = pc.list_parent_indices(entries).to_numpy()
-            table = pa.table({
-                "lang": batch.column("lang").take(pa.array(rows)), "source": batch.column("source").take(pa.array(rows)),
-                "index": pc.list_flatten(entries), "n": pc.cast(pc.list_flatten(counts), pa.int64()),
-            })
-            summed = table.group_by(["lang", "source", "index"]).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-            yield from summed.select(["lang", "source", "index", "n"]).combine_chunks().to_batches()
-
-    partial = vectors.mapInArrow(sums, "lang string, source string, index int, n long")
-    return partial.groupBy("lang", "source", "index").agg(F.sum("n").alias("n"))
+    """The sum of the vectors of every language and source, as rows ``lang, source, index, n`` for all n > 0.
+
+    Vectors are added up where they are made, and their sums travel in blocks of terms.
+    """
+    partial = vectors.mapInArrow(_partial_sums, "lang string, source string, block int, indices array<int>, counts array<long>")
+    return partial.groupBy("lang", "source", "block").applyInArrow(_whole_sums, "lang string, source string, index int, n long")
 
 
 def _share(count: Column | str) -> Column:

@@ -7,6 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from rowflow.llm import source_divergence
 from rowflow.llm.source_divergence import AUDIT_SOURCES_SQL, audit_sources, split_terms
 from rowflow.sources.tables import read_table
 from tests.conftest import assert_same
@@ -56,3 +57,30 @@ def test_terms_end_with_their_text():
     assert split_terms(pa.array(texts)).to_pylist() == expected
     assert split_terms(pa.array(texts)[3:5]).to_pylist() == expected[3:5]
     assert split_terms(pa.array([], pa.string())).to_pylist() == []
+
+
+@pytest.mark.parametrize("entries, rows", [(2_000_000, 4), (1, 6)])
+def test_vectors_are_added_up_before_they_travel(monkeypatch, entries, rows):
+    monkeypatch.setattr(source_divergence, "_ENTRIES_PER_SUM", entries)
+    docs = [("x", "s", {0: 2, 5_000: 1}), ("x", "t", {1: 1}), ("y", "s", {}), ("x", "s", {0: 3, 7: 1, 5_000: 1}), ("y", "t", {4_096: 9})]
+    vectors = [{"lang": a, "source": b, "vector": {"indices": list(v), "values": [float(n) for n in v.values()]}} for a, b, v in docs]
+    vector = pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    schema = pa.schema({"lang": pa.string(), "source": pa.string(), "vector": vector})
+    batches = [pa.RecordBatch.from_pylist(part, schema) for part in (vectors[:3], vectors[3:])]
+    sums = [row for batch in source_divergence._partial_sums(iter(batches)) for row in batch.to_pylist()]
+    assert len(sums) == rows
+    found = {}
+    for row in sums:
+        for index, n in zip(row["indices"], row["counts"], strict=True):
+            assert index // 4_096 == row["block"]
+            found[row["lang"], row["source"], index] = found.get((row["lang"], row["source"], index), 0) + n
+    assert found == {("x", "s", 0): 5, ("x", "s", 7): 1, ("x", "s", 5_000): 2, ("x", "t", 1): 1, ("y", "t", 4_096): 9}
+
+
+def test_vectorizer_is_fitted_to_kept_terms_only(spark, monkeypatch):
+    fitted, fit = [], source_divergence.CountVectorizer.fit
+    monkeypatch.setattr(source_divergence.CountVectorizer, "fit", lambda self, words: fitted.extend(words.collect()) or fit(self, words))
+    rows = [("a a b", "x", "s", 0, ""), ("A c", "x", "t", 0, ""), ("b", "y", "s", 0, ""), ("b b", "y", "s", 0, ""), ("", "y", "s", 0, "")]
+    _, vocabulary = source_divergence.document_vectors(spark.createDataFrame(rows, SCHEMA), min_docs=2)
+    assert sorted(r.words for r in fitted) == [["x\0a"], ["y\0b"]]
+    assert sorted((r.lang, r.term) for r in vocabulary.collect()) == [("x", "a"), ("y", "b")]
